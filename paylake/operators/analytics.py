@@ -72,7 +72,7 @@ def customer_spend(silver: DataFrame, customers: DataFrame, min_total: float = 1
     ).where(F.col("total_spent") > min_total)
     known = agg.join(customers.select("customer_id", "full_name", "tier", "city"), "customer_id")
     ranked = global_rank(known, [F.col("total_spent").desc(), F.col("customer_id").asc()])
-    return ranked.select("rank", "customer_id", "full_name", "tier", "city", "total_spent", "orders")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "customer_id", "full_name", "tier", "city", "total_spent", "orders")
 
 
 def inactive_customers(silver: DataFrame, customers: DataFrame, as_of: date,

@@ -34,7 +34,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     within = Window.partitionBy("_pid").orderBy(*order)
     local = ordered.withColumn("_local", F.row_number().over(within))
     offsets = _partition_offsets(ordered, ["_one"])
-    out = local.join(offsets, "_pid").withColumn(name, (F.col("_off__one") + F.col("_local")).cast("int"))
+    out = local.join(offsets, "_pid").withColumn(name, (F.col("_off__one") + F.col("_local")).cast("long"))
     return out.drop("_pid", "_one", "_local", "_off__one")
 
 
@@ -58,3 +58,28 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") ->
     plans a distributed top-k: each partition keeps ``n`` rows before merging."""
     head = df.orderBy(*order).limit(n)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Exact median of ``value`` per group (the mean of the two middle values
+    for an even count), without gathering a group into one task.
+
+    Rows are ranked globally under ``(by, value, tiebreak)`` with range
+    partitioning, so a hot group is spread over many partitions; each group's
+    first rank and size then locate its middle positions.
+    """
+    keys = list(by)
+    rows = df.where(F.col(value).isNotNull()).select(*keys, value, *tiebreak)
+    order = [F.col(c).asc_nulls_first() for c in keys] + [F.col(value).asc()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    ranked = global_rank(rows, order, name="_r")
+    bounds = ranked.groupBy(*keys).agg(F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    lo = F.col("_first") + F.floor((F.col("_n") - 1) / 2)
+    hi = F.col("_first") + F.floor(F.col("_n") / 2)
+    if keys:
+        joined = ranked.join(bounds, keys, "inner")
+    else:
+        from paylake.operators.quality import with_scalars
+
+        joined = with_scalars(ranked, bounds)
+    mids = joined.where((F.col("_r") == lo) | (F.col("_r") == hi))
+    return mids.groupBy(*keys).agg(F.avg(value).alias("median"))
