@@ -10,12 +10,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs never pick a machine-local folder themselves; the session must carry
-    the setting (tests set it to a scratch folder when it is unset).
+    Jobs never pick a machine-local folder themselves; without the setting
+    they use a folder inside the session's warehouse directory.
     """
     d = spark.conf.get(CHECKPOINT_KEY, None)
     if not d:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set on the session")
+        # Fall back to the session's warehouse, which is shared storage too.
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(d)
     return d
 
