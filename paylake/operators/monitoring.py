@@ -256,7 +256,7 @@ def raise_alerts(slo: DataFrame, merchant_perf: DataFrame, drift: DataFrame,
     warn_merch = merchant_perf.where(F.col("failure_rate_pct") > failure_limit).select(
         F.lit("WARNING").alias("severity"), F.lit("merchant").alias("source"),
         F.coalesce(F.col("merchant_id"), F.lit("(none)")).alias("subject"),
-        F.format_string("failure rate %.2f%% above %.0f%%", F.col("failure_rate_pct"), F.lit(failure_limit)).alias("message"))
+        F.format_string("failure rate %.2f%% above %.0f%%", F.col("failure_rate_pct"), F.lit(float(failure_limit))).alias("message"))
     info = drift.where(F.col("new_values") > 0).select(
         F.lit("INFO").alias("severity"), F.lit("drift").alias("source"), F.col("column_name").alias("subject"),
         F.format_string("%d new values", F.col("new_values")).alias("message"))

@@ -98,11 +98,11 @@ def _ks_distance(values: DataFrame) -> DataFrame:
     running sums over the distinct values."""
     counts = values.groupBy("v").agg(
         F.count_if("_ref").alias("r"), F.count_if(~F.col("_ref")).alias("c"))
-    totals = values.agg(F.count_if("_ref").alias("R"), F.count_if(~F.col("_ref")).alias("C"))
+    totals = values.agg(F.count_if("_ref").alias("n_ref"), F.count_if(~F.col("_ref")).alias("n_cur"))
     cum = running_totals(counts, [F.col("v").asc()], ["r", "c"])
-    gap = F.abs(F.col("cum_r") / F.col("R") - F.col("cum_c") / F.col("C"))
+    gap = F.abs(F.col("cum_r") / F.col("n_ref") - F.col("cum_c") / F.col("n_cur"))
     d = with_scalars(cum, totals).agg(
-        F.max(F.when((F.col("R") > 0) & (F.col("C") > 0), gap)).alias("distance"))
+        F.max(F.when((F.col("n_ref") > 0) & (F.col("n_cur") > 0), gap)).alias("distance"))
     return d
 
 
@@ -111,13 +111,13 @@ def _js_distance(df: DataFrame, column: str) -> DataFrame:
     vals = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value"), "_ref")
     counts = vals.groupBy("value").agg(
         F.count_if("_ref").alias("r"), F.count_if(~F.col("_ref")).alias("c"))
-    totals = vals.agg(F.count_if("_ref").alias("R"), F.count_if(~F.col("_ref")).alias("C"))
+    totals = vals.agg(F.count_if("_ref").alias("n_ref"), F.count_if(~F.col("_ref")).alias("n_cur"))
     x = with_scalars(counts, totals)
-    p, q = F.col("r") / F.col("R"), F.col("c") / F.col("C")
+    p, q = F.col("r") / F.col("n_ref"), F.col("c") / F.col("n_cur")
     m = (p + q) / 2
     term = F.when(p > 0, 0.5 * p * F.log2(p / m)).otherwise(0.0) + F.when(q > 0, 0.5 * q * F.log2(q / m)).otherwise(0.0)
     return x.agg(
-        F.when((F.first("R") > 0) & (F.first("C") > 0), F.sqrt(F.greatest(F.sum(term), F.lit(0.0))))
+        F.when((F.first("n_ref") > 0) & (F.first("n_cur") > 0), F.sqrt(F.greatest(F.sum(term), F.lit(0.0))))
         .alias("distance"))
 
 

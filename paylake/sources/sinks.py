@@ -46,8 +46,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Partitioned write; a rerun replaces only the partitions it writes.
     ``rebalance`` lets AQE split a large partition value over several tasks."""
-    (df.hint("rebalance", *by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(fmt).save(path))
+    writer = (df.hint("rebalance", *by).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(fmt))
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(path)
 
 
 def write_quarantine(df: DataFrame, path: str, reason: Column, source: Column, as_of: datetime,
