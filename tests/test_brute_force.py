@@ -189,3 +189,44 @@ def test_smoke_jobs_without_fixed_output(spark, sf001):
     assert {a.severity for a in alerts} <= {"CRITICAL", "WARNING", "INFO"}
     enriched = privacy.model_enrichment(spark, sf001).collect()
     assert len(enriched) == len(_table(sf001, "documents"))
+
+
+def test_stream_replay_dedup_matches_sequential_walk(spark, sf001):
+    from datetime import timedelta
+
+    from paylake.plans import streams
+
+    got = sorted((r.file_path, r.position, r.transaction_id, r.event_time)
+                 for r in streams.stream_replay_dedup(spark, sf001).collect())
+    recs = feeds.fd.records(spark.read.parquet(os.path.join(sf001, "feed_files.parquet"))).select(
+        "file_path", "position", feeds.F.trim(feeds.fd.text(feeds.F.col("rec"), "transaction_id")).alias("tid"),
+        "landed_at").collect()
+    want, last = [], {}
+    for r in sorted(recs, key=lambda r: (r.landed_at, r.file_path, r.position)):
+        if not r.tid:
+            want.append((r.file_path, r.position, r.tid, r.landed_at))
+            continue
+        prev = last.get(r.tid)
+        if prev is None or prev < r.landed_at - timedelta(days=7):
+            last[r.tid] = r.landed_at
+            want.append((r.file_path, r.position, r.tid, r.landed_at))
+    assert got == sorted(want)
+
+
+def test_feed_stream_load_survives_restart(spark, sf001, scratch_dir):
+    """Feed files split into daily Parquet files land in two waves; the second
+    run resumes from the checkpoint and the final target equals the batch replay."""
+    from paylake.streaming import jobs
+
+    feed_files = spark.read.parquet(os.path.join(sf001, "feed_files.parquet"))
+    src = os.path.join(scratch_dir, "landing")
+    days = sorted({r.d for r in feed_files.select(feeds.F.to_date("landed_at").alias("d")).distinct().collect()})
+    half = days[len(days) // 2]
+    first = feed_files.where(feeds.F.to_date("landed_at") < feeds.F.lit(half))
+    first.write.parquet(os.path.join(src, "wave1"))
+    out = os.path.join(scratch_dir, "out")
+    jobs.stream_feed_load(spark, os.path.join(src, "*"), out)
+    feed_files.where(feeds.F.to_date("landed_at") >= feeds.F.lit(half)).write.parquet(os.path.join(src, "wave2"))
+    final = jobs.stream_feed_load(spark, os.path.join(src, "*"), out)
+    batch = feeds.feed_replay_recovery(spark, sf001, target_path=os.path.join(scratch_dir, "batch")).drop("_loaded_at")
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, batch.collect()))
