@@ -270,3 +270,37 @@ def top_values(df: DataFrame, columns: Sequence[str], k: int = 5) -> DataFrame:
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("column_name", "rank", "value", "rows")
 
+
+
+def compare_profiles(real: DataFrame, candidate: DataFrame, numeric: Sequence[str] = ("amount",),
+                     categorical: Sequence[str] = ("status", "payment_method", "merchant_id")) -> DataFrame:
+    """Real and candidate copies side by side per column: mean (numeric),
+    distinct values, NULL rate and the drift distance (Kolmogorov-Smirnov or
+    Jensen-Shannon), with a 0-100 realism score = 100 * (1 - mean distance)
+    on every row."""
+    tagged = real.select(F.lit(True).alias("_ref"), *numeric, *categorical).unionByName(
+        candidate.select(F.lit(False).alias("_ref"), *numeric, *categorical))
+    parts = []
+    for c in list(numeric) + list(categorical):
+        v = plain_number(c, "double") if c in numeric else F.col(c)
+        stats = tagged.groupBy("_ref").agg(
+            (F.avg(v) if c in numeric else F.lit(None).cast("double")).alias("mean"),
+            F.count_distinct(v).alias("distinct"),
+            (F.count_if(v.isNull()) / F.count(F.lit(1))).alias("null_rate"))
+        wide = stats.agg(
+            F.max(F.when(F.col("_ref"), F.col("mean"))).alias("real_mean"),
+            F.max(F.when(~F.col("_ref"), F.col("mean"))).alias("candidate_mean"),
+            F.max(F.when(F.col("_ref"), F.col("distinct"))).alias("real_distinct"),
+            F.max(F.when(~F.col("_ref"), F.col("distinct"))).alias("candidate_distinct"),
+            F.max(F.when(F.col("_ref"), F.col("null_rate"))).alias("real_null_rate"),
+            F.max(F.when(~F.col("_ref"), F.col("null_rate"))).alias("candidate_null_rate"))
+        if c in numeric:
+            dist = _ks_distance(tagged.select(v.alias("v"), "_ref").where(F.col("v").isNotNull()))
+        else:
+            dist = _js_distance(tagged, c)
+        parts.append(with_scalars(wide, dist).select(F.lit(c).alias("column_name"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    score = 100.0 * (1 - F.avg(F.coalesce("distance", F.lit(1.0))).over(Window.partitionBy()))
+    return out.withColumn("realism_score", F.round(score, 2))

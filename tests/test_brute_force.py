@@ -230,3 +230,14 @@ def test_feed_stream_load_survives_restart(spark, sf001, scratch_dir):
     final = jobs.stream_feed_load(spark, os.path.join(src, "*"), out)
     batch = feeds.feed_replay_recovery(spark, sf001, target_path=os.path.join(scratch_dir, "batch")).drop("_loaded_at")
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_profile_realism_identical_copy_scores_100(spark, sf001):
+    from paylake.operators.quality import compare_profiles
+
+    landing = spark.read.parquet(os.path.join(sf001, "txn_landing.parquet"))
+    rows = compare_profiles(landing, landing).collect()
+    assert {r.column_name for r in rows} == {"amount", "status", "payment_method", "merchant_id"}
+    assert all(r.realism_score == 100.0 and r.distance == 0 for r in rows)
+    shifted = compare_profiles(landing, landing.where("status = 'FAILED'")).collect()
+    assert all(r.realism_score < 100.0 for r in shifted)
