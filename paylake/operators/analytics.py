@@ -5,13 +5,13 @@ lists, failure rates, spend thresholds, inactivity, growth and refund rates.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.functions.columns import MONEY, pct, ratio_money, sum_if, upper_trim
+from paylake.functions.columns import MONEY, pct, ratio_money, sum_if
 from paylake.operators.clean import broadcast_if_small
 from paylake.operators.ranking import global_rank, top_n
 
@@ -171,10 +171,3 @@ def run_select(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
         df.createOrReplaceTempView(name)
     return spark.sql(text, args or {}).limit(max_rows)
 
-
-def tables_named(spark: SparkSession, reader: Callable[[str], DataFrame], names: Iterable[str]):
-    return {n: reader(n) for n in names}
-
-
-def upper_method() -> Column:
-    return upper_trim("payment_method")
