@@ -304,3 +304,64 @@ def compare_profiles(real: DataFrame, candidate: DataFrame, numeric: Sequence[st
         out = out.unionByName(p)
     score = 100.0 * (1 - F.avg(F.coalesce("distance", F.lit(1.0))).over(Window.partitionBy()))
     return out.withColumn("realism_score", F.round(score, 2))
+
+
+# ---- row rules as one suite --------------------------------------------------
+
+def expect_not_null(column: str, blank: bool = True, severity: str = "critical"):
+    c = F.col(column)
+    return ("not_null", column, severity, c.isNull() | (F.trim(c) == "") if blank else c.isNull())
+
+
+def expect_between(column: str, lo=None, hi=None, severity: str = "critical"):
+    v = plain_number(column, "double")
+    bad = v.isNull()
+    if lo is not None:
+        bad = bad | (v < lo)
+    if hi is not None:
+        bad = bad | (v > hi)
+    return ("between", column, severity, bad)
+
+
+def expect_in_set(column: str, values: Sequence[str], severity: str = "warning"):
+    c = F.col(column)
+    return ("in_set", column, severity, (c.isNull() | ~c.isin(*values)) if values else F.lit(False))
+
+
+def expect_regex(column: str, pattern: str, severity: str = "warning"):
+    c = F.col(column)
+    return ("regex", column, severity, c.isNull() | ~c.rlike(f"^(?:{pattern})"))
+
+
+def expect_length(column: str, lo: int, hi: int, severity: str = "warning"):
+    c = F.col(column)
+    return ("length", column, severity, c.isNull() | ~F.length(c).between(lo, hi))
+
+
+def run_suite(df: DataFrame, rules, unique: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Failed rows per rule in one scan, plus ``expect_unique`` rules (every
+    member of a repeated value fails, NULLs equal). An absent column raises."""
+    for _, col, _, _ in rules:
+        if col not in df.columns:
+            raise ValueError(f"rule column {col!r} is absent")
+    counts = df.agg(*[F.count_if(F.coalesce(c, F.lit(True))).alias(f"r{i}") for i, (_, _, _, c) in enumerate(rules)])
+    items = [F.struct(F.lit(r).alias("rule"), F.lit(col).alias("column_name"), F.lit(s).alias("severity"),
+                      F.col(f"r{i}").cast("long").alias("failed_rows")) for i, (r, col, s, _) in enumerate(rules)]
+    out = counts.select(F.inline(F.array(*items)))
+    for col, sev in unique:
+        dup = df.groupBy(col).count().agg(
+            F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).cast("long").alias("failed_rows"))
+        out = out.unionByName(dup.select(F.lit("unique").alias("rule"), F.lit(col).alias("column_name"),
+                                         F.lit(sev).alias("severity"), "failed_rows"))
+    return out.withColumn("passed", F.col("failed_rows") == 0)
+
+
+def score_decisions(log: DataFrame, predicted: str = "predicted", expected: str = "expected",
+                    tokens: str = "tokens", latency: str = "latency_ms") -> DataFrame:
+    """Correct decisions, total tokens and total latency over a labelled decision log."""
+    return log.agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.count_if(F.col(predicted) == F.col(expected)).alias("correct"),
+        F.coalesce(F.sum(tokens), F.lit(0)).cast("long").alias("total_tokens"),
+        F.coalesce(F.sum(latency), F.lit(0)).cast("double").alias("total_latency_ms"),
+    )
