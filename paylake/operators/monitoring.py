@@ -263,30 +263,29 @@ def raise_alerts(slo: DataFrame, merchant_perf: DataFrame, drift: DataFrame,
     return crit.unionByName(warn_runs).unionByName(warn_merch).unionByName(info)
 
 
-def lineage_impact(edges: DataFrame, seeds: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def lineage_impact(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every column reachable from a seed by following edges forward, with the
     fewest edges from any seed and how many seeds reach it.
 
     Breadth-first over (seed, node) pairs: each step joins the frontier to the
     edges and drops pairs already visited, so cycles end the search. The loop
-    runs once per graph level; lineage is cut periodically.
+    runs once per graph level; every level is checkpointed, so each step reads
+    stable files instead of re-running all earlier levels.
     """
     e = edges.select(F.col("source_table").alias("t"), F.col("source_column").alias("c"),
                      F.col("target_table").alias("nt"), F.col("target_column").alias("nc")).distinct()
+    e = cut_lineage(e)
     s = seeds.select(F.col("table_name").alias("st"), F.col("column_name").alias("sc")).distinct()
-    frontier = s.select("st", "sc", F.col("st").alias("t"), F.col("sc").alias("c"), F.lit(0).alias("depth"))
+    frontier = cut_lineage(s.select("st", "sc", F.col("st").alias("t"), F.col("sc").alias("c"),
+                                    F.lit(0).alias("depth")))
     visited = frontier
-    step = 0
-    while not frontier.isEmpty():
-        step += 1
+    while True:
         nxt = frontier.join(e, ["t", "c"]).select("st", "sc", F.col("nt").alias("t"), F.col("nc").alias("c"),
                                                   (F.col("depth") + 1).alias("depth")).distinct()
-        nxt = nxt.join(visited.select("st", "sc", "t", "c"), ["st", "sc", "t", "c"], "left_anti")
-        if step % checkpoint_every == 0:
-            nxt = cut_lineage(nxt)
-            visited = cut_lineage(visited.unionByName(nxt))
-        else:
-            visited = visited.unionByName(nxt)
+        nxt = cut_lineage(nxt.join(visited.select("st", "sc", "t", "c"), ["st", "sc", "t", "c"], "left_anti"))
+        if nxt.isEmpty():
+            break
+        visited = cut_lineage(visited.unionByName(nxt))
         frontier = nxt
     return visited.groupBy(F.col("t").alias("table_name"), F.col("c").alias("column_name")).agg(
         F.min("depth").cast("int").alias("depth"), F.count_distinct("st", "sc").alias("seeds_reaching"))

@@ -28,6 +28,23 @@ def _whole(p: str) -> str:
     return f"^(?:{p})\\z"
 
 
+def _guard(pii_type: str, v: Column) -> Column:
+    """A cheap necessary condition of each pattern, so the regular expression
+    runs only on values that could match it."""
+    n = F.length(v)
+    guards = {
+        "pan_number": n == 10,
+        "aadhaar_number": n.between(12, 14),
+        "phone_number": n.between(10, 13),
+        "email_address": v.contains("@"),
+        "account_number": n.between(9, 18),
+        "credit_card": n.between(16, 19),
+        "full_name": v.contains(" "),
+        "ip_address": n.between(7, 15) & v.contains("."),
+    }
+    return guards.get(pii_type, F.lit(True))
+
+
 def pattern_rates(df: DataFrame, columns: Sequence[str] | None = None,
                   patterns=PII_PATTERNS) -> DataFrame:
     """Per (column_name, pii_type, order): match_rate over trimmed non-NULL values."""
@@ -37,7 +54,8 @@ def pattern_rates(df: DataFrame, columns: Sequence[str] | None = None,
         F.col("value").isNotNull())
     agg = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("_values"),
-        *[F.count_if(F.col("value").rlike(_whole(p))).alias(f"_m{i}") for i, (_, p) in enumerate(patterns)])
+        *[F.count_if(F.when(_guard(t, F.col("value")), F.col("value").rlike(_whole(p))).otherwise(F.lit(False)))
+          .alias(f"_m{i}") for i, (t, p) in enumerate(patterns)])
     rate = [F.struct(F.lit(i).alias("order"), F.lit(t).alias("pii_type"),
                      F.when(F.col("_values") > 0, F.col(f"_m{i}") / F.col("_values")).otherwise(0.0)
                      .alias("match_rate")) for i, (t, _) in enumerate(patterns)]

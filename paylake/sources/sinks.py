@@ -96,7 +96,7 @@ def incremental_upsert(spark: SparkSession, rows: DataFrame, path: str, key: str
     """
     if not path_exists(spark, path):
         overwrite_partitions(rows, path, [partition_by])
-        return {"inserted": rows.count(), "rewritten_partitions": -1}
+        return {"inserted": spark.read.parquet(path).count(), "rewritten_partitions": -1}
     current = spark.read.parquet(path)
     hwm = current.agg(F.max(cursor).alias("_hwm"))
     new = rows.join(F.broadcast(hwm), F.col(cursor) > F.col("_hwm"), "inner").drop("_hwm")

@@ -88,56 +88,66 @@ def stream_sla_exposure(spark: SparkSession, source: str, out: str, hours: int =
     return spark.read.parquet(target)
 
 
-def _dedup_state(horizon_us: int):
+def _dedup_buckets(horizon_us: int):
+    """Per hash bucket of IDs: walks the bucket's records in order, keeping a
+    record when no earlier kept copy of its ID lies within the horizon. The
+    state maps ID to last kept time and drops IDs whose last kept copy is
+    older than the newest event time minus the horizon, since in landing
+    order no later record can be blocked by them."""
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches)).sort_values(["event_time", "file_path", "position"], kind="stable")
-        last = state.get[0] if state.exists else None
+        pdf = pd.concat(list(batches))
+        last: dict[str, int] = {}
+        if state.exists:
+            ids, times = state.get
+            last = dict(zip(ids, times))
+        pdf = pdf.sort_values(["event_time", "file_path", "position"], kind="stable")
+        times_us = pdf["event_time"].to_numpy().astype("datetime64[us]").astype("int64")
         keep = []
-        for t in pdf["event_time"]:
-            us = int(pd.Timestamp(t).value // 1000)
-            ok = last is None or last < us - horizon_us
+        for tid, us in zip(pdf["transaction_id"].to_numpy(), times_us):
+            prev = last.get(tid)
+            ok = prev is None or prev < us - horizon_us
             keep.append(ok)
             if ok:
-                last = us
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + horizon_us // 1000)
-        yield pdf[keep]
+                last[tid] = int(us)
+        if len(times_us):
+            floor = int(times_us.max()) - horizon_us
+            last = {k: v for k, v in last.items() if v >= floor}
+        state.update((list(last.keys()), list(last.values())))
+        yield pdf[keep].drop(columns=["_bucket"])
     return step
 
 
-def stream_replay_dedup(spark: SparkSession, source: str, out: str, horizon: timedelta = timedelta(days=7)) -> DataFrame:
+def stream_replay_dedup(spark: SparkSession, source: str, out: str, horizon: timedelta = timedelta(days=7),
+                        buckets: int = 64) -> DataFrame:
     """Drops feed records whose ID was already kept within the replay horizon.
 
-    Per trimmed ID the state is the event time of the last kept record; it
-    times out once the watermark passes that time plus the horizon, so state
-    stays bounded by the IDs seen within one horizon. Records without an ID
-    bypass the state and are all kept.
+    IDs are hashed into a fixed number of buckets and each bucket's state
+    holds the last kept time of the IDs seen within one horizon, so one call
+    per bucket and batch handles many IDs at once and the state stays
+    bounded. Records without an ID bypass the state and are all kept.
     """
     recs = fd.records(read_stream(spark, source)).select(
         "file_path", F.col("position").cast("int").alias("position"),
         F.trim(fd.text(F.col("rec"), "transaction_id")).alias("transaction_id"),
         F.col("landed_at").cast("timestamp").alias("event_time"))
-    keyed = recs.where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != ""))
-    blank = recs.where(F.col("transaction_id").isNull() | (F.col("transaction_id") == ""))
+    has_id = F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
+    keyed = recs.where(has_id).withColumn("_bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)))
+    blank = recs.where(~has_id | F.col("transaction_id").isNull())
     horizon_us = int(horizon.total_seconds() * 1_000_000)
-    kept = keyed.withWatermark("event_time", f"{int(horizon.total_seconds())} seconds").groupBy(
-        "transaction_id").applyInPandasWithState(
-        _dedup_state(horizon_us), "file_path string, position int, transaction_id string, event_time timestamp",
-        "last_kept long", "append", GroupStateTimeout.EventTimeTimeout)
+    kept = keyed.groupBy("_bucket").applyInPandasWithState(
+        _dedup_buckets(horizon_us), "file_path string, position int, transaction_id string, event_time timestamp",
+        "ids array<string>, last_kept array<long>", "append", GroupStateTimeout.NoTimeout)
     target = os.path.join(out, "replay_dedup")
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(target)
+    def writer(offset: int):
+        def write(df: DataFrame, batch_id: int) -> None:
+            df.withColumn("_batch", F.lit(offset + batch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(target)
+        return write
 
-    _run(kept.writeStream.outputMode("append").foreachBatch(write), os.path.join(out, "_checkpoint_dedup_keyed"))
-    _run(blank.writeStream.outputMode("append").foreachBatch(
-        lambda df, b: df.withColumn("_batch", F.lit(-1 - b)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(target)),
-        os.path.join(out, "_checkpoint_dedup_blank"))
+    _run(kept.writeStream.outputMode("append").foreachBatch(writer(0)), os.path.join(out, "_checkpoint_dedup_keyed"))
+    _run(blank.writeStream.outputMode("append").foreachBatch(writer(-(1 << 40))),
+         os.path.join(out, "_checkpoint_dedup_blank"))
     return spark.read.parquet(target).drop("_batch")
 
 
