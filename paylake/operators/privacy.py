@@ -45,9 +45,11 @@ def _guard(pii_type: str, v: Column) -> Column:
     return guards.get(pii_type, F.lit(True))
 
 
-def pattern_rates(df: DataFrame, columns: Sequence[str] | None = None,
-                  patterns=PII_PATTERNS) -> DataFrame:
-    """Per (column_name, pii_type, order): match_rate over trimmed non-NULL values."""
+def pattern_rates(df: DataFrame, columns: Sequence[str] | None = None, patterns=PII_PATTERNS,
+                  threshold: float = 0.2) -> DataFrame:
+    """Per column, one pass: the match rate of every pattern over trimmed
+    non-NULL values, and ``_first``, the order of the first pattern whose
+    rate is above ``threshold`` (NULL when none is)."""
     cols = list(columns or df.columns)
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "value").select("column_name", F.trim("value").alias("value")).where(
@@ -56,20 +58,18 @@ def pattern_rates(df: DataFrame, columns: Sequence[str] | None = None,
         F.count(F.lit(1)).alias("_values"),
         *[F.count_if(F.when(_guard(t, F.col("value")), F.col("value").rlike(_whole(p))).otherwise(F.lit(False)))
           .alias(f"_m{i}") for i, (t, p) in enumerate(patterns)])
-    rate = [F.struct(F.lit(i).alias("order"), F.lit(t).alias("pii_type"),
-                     F.when(F.col("_values") > 0, F.col(f"_m{i}") / F.col("_values")).otherwise(0.0)
-                     .alias("match_rate")) for i, (t, _) in enumerate(patterns)]
-    return agg.select("column_name", F.inline(F.array(*rate)))
+    rate = F.array(*[F.struct(F.lit(i).alias("order"), F.lit(t).alias("pii_type"),
+                              F.when(F.col("_values") > 0, F.col(f"_m{i}") / F.col("_values")).otherwise(0.0)
+                              .alias("match_rate")) for i, (t, _) in enumerate(patterns)])
+    first = F.try_element_at(F.filter(rate, lambda x: x["match_rate"] > threshold), F.lit(1))["order"]
+    return agg.select("column_name", first.alias("_first"), F.inline(rate))
 
 
 def detect_pii(df: DataFrame, columns: Sequence[str] | None = None, threshold: float = 0.2,
                high: float = 0.5) -> DataFrame:
     """Every (column, pattern) rate; the first pattern in order above
     ``threshold`` is the detected type (high confidence above ``high``)."""
-    rates = pattern_rates(df, columns)
-    first = rates.where(F.col("match_rate") > threshold).groupBy("column_name").agg(
-        F.min("order").alias("_first"))
-    out = rates.join(first, "column_name", "left")
+    out = pattern_rates(df, columns, threshold=threshold)
     hit = F.coalesce(F.col("order") == F.col("_first"), F.lit(False))
     conf = F.when(hit, F.when(F.col("match_rate") > high, "high").otherwise("medium"))
     return out.select("column_name", "pii_type", "match_rate", hit.alias("detected"), conf.alias("confidence"))
