@@ -10,13 +10,15 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs never pick a machine-local folder themselves; without the setting
-    they use a folder inside the session's warehouse directory.
+    On a cluster the setting is required: executors cannot read each other's
+    disks. A local session without it uses a folder beside its warehouse.
     """
     d = spark.conf.get(CHECKPOINT_KEY, None)
     if not d:
-        # Fall back to the session's warehouse, which is shared storage too.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set(CHECKPOINT_KEY, d)
     spark.sparkContext.setCheckpointDir(d)
     return d
 
