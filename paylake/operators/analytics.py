@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions.columns import MONEY, pct, ratio_money, sum_if
-from paylake.operators.clean import broadcast_if_small
 from paylake.operators.ranking import global_rank, top_n
 
 
@@ -40,7 +39,7 @@ def metric_query(facts: DataFrame, by: Sequence[str], metrics: Sequence[str],
 
 
 def with_category(silver: DataFrame, merchants: DataFrame) -> DataFrame:
-    dim = broadcast_if_small(merchants.select("merchant_id", "category"))
+    dim = merchants.select("merchant_id", "category")
     return silver.join(dim, "merchant_id", "left")
 
 
@@ -50,7 +49,7 @@ def top_merchants(silver: DataFrame, merchants: DataFrame, n: int = 10) -> DataF
     )
     top = top_n(agg, [F.col("revenue").desc(), F.col("merchant_id").asc()], n)
     names = merchants.select("merchant_id", "merchant_name")
-    return top.join(broadcast_if_small(names), "merchant_id", "left").select(
+    return top.join(names, "merchant_id", "left").select(
         "rank", "merchant_id", "merchant_name", "revenue", "txn_count"
     )
 
@@ -108,7 +107,7 @@ def refund_rate(silver: DataFrame, merchants: DataFrame, as_of: date, n: int = 5
     """Top merchants by REFUNDED share of refunded, completed and failed rows,
     year to date, over known (CLEAN) merchants only."""
     d = F.col("transaction_date")
-    names = broadcast_if_small(merchants.select("merchant_id", "merchant_name"))
+    names = merchants.select("merchant_id", "merchant_name")
     rows = silver.where(
         (d >= F.trunc(F.lit(as_of), "year")) & (d <= F.lit(as_of))
         & F.col("status").isin("REFUNDED", "COMPLETED", "FAILED")
@@ -162,12 +161,13 @@ def run_select(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     bad = [k for k in FORBIDDEN_KEYWORDS if k in words]
     if bad:
         raise RefusedQuery(f"forbidden keyword: {bad[0]}")
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
     ctes = {m.lower() for m in re.findall(r"(?i)\b([A-Za-z_][A-Za-z0-9_]*)\s+AS\s*\(", text)}
-    named = {m.lower() for m in re.findall(r"(?i)\b(?:FROM|JOIN)\s+([A-Za-z_][A-Za-z0-9_.]*)", text)}
+    plan = spark.sql(f"EXPLAIN EXTENDED {text}", args or {}).first()[0]
+    named = {m.replace(", ", ".").lower() for m in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)}
     unknown = sorted(named - ctes - {t.lower() for t in tables})
     if unknown:
         raise RefusedQuery(f"unknown table: {unknown[0]}")
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
     return spark.sql(text, args or {}).limit(max_rows)
 

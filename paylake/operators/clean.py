@@ -20,20 +20,6 @@ from paylake.functions.columns import (
     upper_trim,
 )
 
-# Dimension tables above this many rows are joined with a shuffle, not broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup side only after checking its row count.
-
-    The count runs on the (small) lookup side only. Above the bound the plain
-    DataFrame is returned and Spark plans a shuffle join, with AQE free to
-    convert it at run time.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def cast_columns(df: DataFrame, types: dict[str, str], upper: Sequence[str] = ()) -> DataFrame:
     """Casts text columns; bad values become NULL. ``upper`` columns are trimmed
@@ -58,7 +44,8 @@ def valid_lines(landing: DataFrame, min_amount: float = 0, strict: bool = False)
     (``> min_amount`` when ``strict``). Adds ``txn_id`` (trimmed) and
     ``amount_value`` (money)."""
     amount = plain_number("amount")
-    bound = amount > F.lit(min_amount) if strict else amount >= F.lit(min_amount)
+    exact = plain_number("amount", "decimal(38,18)")  # a rounded amount could cross the bound
+    bound = exact > F.lit(min_amount) if strict else exact >= F.lit(min_amount)
     return (
         landing.where(~is_blank("transaction_id") & bound)
         .withColumn("txn_id", F.trim("transaction_id"))
@@ -151,7 +138,7 @@ def enrich(df: DataFrame, merchants: DataFrame, key: str = "merchant_id",
     """Adds merchant attributes and ``quality_flag`` (CLEAN when the key exists
     in the dimension, else UNMATCHED). A left join: no row is lost."""
     dim = merchants.select(key, *attrs).withColumn("_matched", F.lit(True))
-    joined = df.join(broadcast_if_small(dim), key, "left")
+    joined = df.join(dim, key, "left")
     return joined.withColumn(
         "quality_flag", F.when(F.col("_matched"), F.lit("CLEAN")).otherwise(F.lit("UNMATCHED"))
     ).drop("_matched")

@@ -52,10 +52,9 @@ def pattern_rates(df: DataFrame, columns: Sequence[str] | None = None, patterns=
     rate is above ``threshold`` (NULL when none is)."""
     cols = list(columns or df.columns)
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
-        [], cols, "column_name", "value").select("column_name", F.trim("value").alias("value")).where(
-        F.col("value").isNotNull())
+        [], cols, "column_name", "value").select("column_name", F.trim("value").alias("value"))
     agg = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("_values"),
+        F.count("value").alias("_values"),
         *[F.count_if(F.when(_guard(t, F.col("value")), F.col("value").rlike(_whole(p))).otherwise(F.lit(False)))
           .alias(f"_m{i}") for i, (t, p) in enumerate(patterns)])
     rate = F.array(*[F.struct(F.lit(i).alias("order"), F.lit(t).alias("pii_type"),
@@ -119,14 +118,15 @@ def pii_surface(tables: dict[str, DataFrame], threshold: float = 0.2) -> DataFra
 
 
 def _token_chars(text: Column, h: Column) -> Column:
-    """Shape-preserving token: letters become letters, digits digits and
-    anything else '#', each drawn from the keyed hash."""
+    """Shape-preserving token: letters become other letters, digits other digits
+    and anything else '#' (a '#' becomes '*'), moved on by the keyed hash."""
     def one(i):
         ch = F.substring(text, i, 1)
         byte = F.conv(F.substring(h, F.pmod((i - 1) * 2, F.lit(64)) + 1, 2), 16, 10).cast("int")
-        return (F.when(ch.rlike("[A-Za-z]"), F.chr(F.lit(65) + F.pmod(byte, F.lit(26))))
-                .when(ch.rlike("[0-9]"), F.chr(F.lit(48) + F.pmod(byte, F.lit(10))))
-                .otherwise(F.lit("#")))
+        letter, digit = F.ascii(F.upper(ch)) - 65, F.ascii(ch) - 48
+        return (F.when(ch.rlike("[A-Za-z]"), F.chr(F.lit(65) + F.pmod(letter + 1 + F.pmod(byte, F.lit(25)), F.lit(26))))
+                .when(ch.rlike("[0-9]"), F.chr(F.lit(48) + F.pmod(digit + 1 + F.pmod(byte, F.lit(9)), F.lit(10))))
+                .otherwise(F.when(ch == "#", F.lit("*")).otherwise(F.lit("#"))))
     idx = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
     chars = F.transform(idx, one)
     return F.when(F.length(text) > 0, F.array_join(chars, ""))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.columns import MONEY, is_blank, iso_date, plain_number, upper_trim
-from paylake.operators.clean import broadcast_if_small
 from paylake.operators.ranking import running_totals
 
 LANDING_COLUMNS = ("transaction_id", "amount", "status", "merchant_id", "customer_id",
@@ -39,7 +38,7 @@ def domain_violations(landing: DataFrame, merchants: DataFrame, as_of: date,
     """One row per (line, failed business rule)."""
     amount = plain_number("amount")
     st = upper_trim("status")
-    known = broadcast_if_small(merchants.select("merchant_id").distinct().withColumn("_known", F.lit(True)))
+    known = merchants.select("merchant_id").distinct().withColumn("_known", F.lit(True))
     rows = landing.join(known, "merchant_id", "left")
     rules = failed_rules([
         ("upi_over_limit", (upper_trim("payment_method") == "UPI") & (amount > upi_limit)),

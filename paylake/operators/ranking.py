@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylake.session import cut_lineage
+
 
 def _partition_offsets(df: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Per partition id: the totals of all earlier partitions (one row per
@@ -24,13 +26,19 @@ def _partition_offsets(df: DataFrame, sums: Sequence[str]) -> DataFrame:
     )
 
 
+def _partitioned(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """Rows in range partitions with their partition's number. Ranks and offsets
+    both start from this one written copy: planned twice, the boundaries could
+    be sampled differently."""
+    return cut_lineage(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Adds ``name`` = 1-based position under ``order``; ``order`` must be a
     total order (end it with a unique key) so ranks are reproducible."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_one", F.lit(1))
+    ordered = _partitioned(df, n, order).withColumn("_one", F.lit(1))
     within = Window.partitionBy("_pid").orderBy(*order)
     local = ordered.withColumn("_local", F.row_number().over(within))
     offsets = _partition_offsets(ordered, ["_one"])
@@ -43,7 +51,7 @@ def running_totals(df: DataFrame, order: Sequence[Column], values: Sequence[str]
     """Adds ``cum_<v>`` = sum of ``v`` over all rows up to and including this
     one under ``order`` (a total order)."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ordered = _partitioned(df, n, order)
     within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ordered.withColumns({f"_loc_{v}": F.sum(v).over(within) for v in values})
     offsets = _partition_offsets(ordered, list(values))

@@ -90,15 +90,12 @@ def vector_search(emb: DataFrame, k: int = 3, block_rows: int = 4096) -> DataFra
 
 
 def lead_sentence_model(texts: pd.Series) -> pd.Series:
-    """Stand-in model: the leading sentence (at most 200 characters)."""
+    """Stand-in model: the leading sentence, or the whole text where none ends."""
     def one(t):
         if t is None:
             raise ValueError("no text")
-        for end in (". ", "! ", "? ", "\n"):
-            i = t.find(end)
-            if 0 <= i < 200:
-                return t[: i + 1].strip()
-        return t[:200].strip()
+        ends = [i for i in map(t.find, (". ", "! ", "? ", "\n")) if i >= 0]
+        return t[: min(ends) + 1].strip() if ends else t.strip()
 
     return texts.map(one)
 

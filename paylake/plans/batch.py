@@ -110,6 +110,9 @@ def fact_incremental_upsert(spark: SparkSession, root: str, cutoff: datetime = S
     customers = read_table(spark, root, "customer_master")
     merchants = read_table(spark, root, "merchant_master")
     for lines in (landing.where(F.col("landed_at") < F.lit(cutoff)), landing):
+        if sinks.path_exists(spark, target):  # the newest line of a key wins, so older lines cannot matter
+            mark = spark.read.parquet(target).agg(F.max("loaded_at")).first()[0]
+            lines = lines.where(F.col("landed_at") > F.lit(mark))
         fact = marts.fct_transactions(clean.silver(lines, strict=True), customers, merchants)
         sinks.incremental_upsert(spark, fact, target, "transaction_id", "loaded_at", "transaction_date")
     return spark.read.parquet(target).select(*FACT_COLUMNS)
@@ -130,9 +133,8 @@ def partner_merchant_feeds(spark: SparkSession, root: str, out_dir: str | None =
     """One Parquet folder per partner with its merchants' Silver transactions,
     customer IDs replaced by SHA-256."""
     silver = clean.silver(read_table(spark, root, "txn_landing"))
-    partners = clean.broadcast_if_small(
-        read_table(spark, root, "merchant_master").where(F.col("partner_id").isNotNull())
-        .select("merchant_id", "partner_id"))
+    merchants = read_table(spark, root, "merchant_master")
+    partners = merchants.where(F.col("partner_id").isNotNull()).select("merchant_id", "partner_id")
     feed = silver.join(partners, "merchant_id").select(
         "partner_id", "transaction_id", "merchant_id", F.col("amount").cast(MONEY).alias("amount"), "status",
         hex_sha256("customer_id").alias("customer_hash"))

@@ -366,3 +366,19 @@ def profile_realism(spark: SparkSession, root: str, split: datetime = SPLIT_TS)
     landing = _landing(spark, root)
     before = F.col("landed_at") < F.lit(split)
     return quality.compare_profiles(landing.where(before), landing.where(~before))
+
+
+def decision_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Per run of a model: verdicts, how many match their label, and what they
+    cost in tokens and time. Entries logged twice count once; a verdict in lower
+    case counts as given, and one without a label cannot be correct."""
+    log = read_table(spark, root, "decision_log").dropDuplicates(["decision_id"])
+    correct = F.coalesce(F.upper(F.trim("predicted")) == F.col("expected"), F.lit(False))
+    return log.groupBy("eval_run").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.count("expected").alias("labelled"),
+        F.count_if(correct).alias("correct"),
+        F.round(100 * F.count_if(correct) / F.nullif(F.count("expected"), F.lit(0)), 2).alias("correct_pct"),
+        F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+        F.sum("latency_ms").alias("latency_ms"),
+    )

@@ -16,8 +16,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from paylake.session import checkpoint_dir
+from paylake.session import checkpoint_dir, cut_lineage
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
@@ -54,16 +55,16 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str =
 
 
 def write_quarantine(df: DataFrame, path: str, reason: Column, source: Column, as_of: datetime,
-                     batch_id: str | None = None) -> int:
+                     batch_id: str) -> int:
     """Rejected rows with reason, source and time, as CSV partitioned by day
-    (and batch, so a retried batch replaces its own output). Empty input
+    and batch: a retried batch replaces its own output, never another's. Empty input
     writes nothing. Returns the number of rows written."""
     out = df.withColumns({
         "_quarantine_reason": reason,
         "_quarantine_source": source,
         "_quarantined_at": F.lit(as_of).cast("timestamp"),
         "_quarantine_date": F.lit(as_of.date().isoformat()),
-        "_batch": F.lit(batch_id or "all"),
+        "_batch": F.lit(batch_id),
     })
     if out.isEmpty():
         return 0
@@ -101,7 +102,8 @@ def incremental_upsert(spark: SparkSession, rows: DataFrame, path: str, key: str
     hwm = current.agg(F.max(cursor).alias("_hwm"))
     new = rows.join(F.broadcast(hwm), F.col(cursor) > F.col("_hwm"), "inner").drop("_hwm")
     new = new.persist()
-    if new.isEmpty():
+    inserted = new.count()
+    if not inserted:
         new.unpersist()
         return {"inserted": 0, "rewritten_partitions": 0}
     moved = current.join(new.select(key), key, "left_semi").select(partition_by)
@@ -112,10 +114,14 @@ def incremental_upsert(spark: SparkSession, rows: DataFrame, path: str, key: str
     staging = path.rstrip("/") + f"._staging_{uuid.uuid4().hex}"
     result.write.partitionBy(partition_by).parquet(staging)
     n_touched = touched.count()
-    overwrite_partitions(spark.read.parquet(staging), path, [partition_by])
+    staged = spark.read.schema(current.schema).parquet(staging)
+    emptied = touched.join(staged.select(partition_by).distinct(), touched[partition_by].eqNullSafe(staged[partition_by]), "left_anti").collect()
+    new.unpersist()  # it reads the files that are replaced now
+    overwrite_partitions(staged, path, [partition_by])
+    for (value,) in emptied:  # no new row replaces these, so they are overwritten with nothing
+        folder = f"{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        staged.limit(0).drop(partition_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
     remove_own_folder(spark, staging)
-    inserted = new.count()
-    new.unpersist()
     return {"inserted": inserted, "rewritten_partitions": n_touched}
 
 
@@ -130,8 +136,9 @@ def read_json_batches(spark: SparkSession, path: str, schema) -> tuple[DataFrame
     raw = (spark.read.option("multiLine", True).option("recursiveFileLookup", True)
            .option("pathGlobFilter", "*.json").option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", "_corrupt_record")
-           .schema(schema.add("_corrupt_record", "string")).json(path)
+           .schema(StructType([*schema.fields, StructField("_corrupt_record", StringType())])).json(path)
            .withColumn("_file", F.col("_metadata.file_path")))
+    raw = cut_lineage(raw)  # Spark refuses to count the corrupt column straight from the files
     corrupt = raw.where(F.col("_corrupt_record").isNotNull()).select("_file").distinct()
     rows = raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
     return rows, corrupt
