@@ -120,7 +120,9 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
             waiting[left].append(s)
             counts[left] += 1
 
-    for i, n in enumerate(lengths.tolist()):
+    by_size = np.argsort(-lengths, kind="stable").tolist()  # small pieces are left to fill what large ones leave
+    for i in by_size:
+        n = int(lengths[i])
         # The change of the sum of squares, halved, for a gap from n on: one sequence fewer there, one more at what is left.
         now = counts[n:capacity]
         change = np.where(now > 0, counts[: capacity - n] - now + 1.0, np.inf)
