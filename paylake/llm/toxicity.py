@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAINING_DOCUMENTS = 8000  # at most so many labelled documents train the model
+TRAINING_DOCUMENTS = 4000  # at most so many labelled documents train the model, a quarter of them toxic
 TRAINING_CHARACTERS = 20_000  # and none longer than this, which bounds the driver's memory
 FEATURE_BITS = 18
 CACHED_WORDS = 1 << 18
@@ -77,40 +77,39 @@ def document_score(odds: np.ndarray) -> float:
     return min(1.0, max(0.0, 1 - none - one + LONE_HIT * one))
 
 
-def _evidence(texts: Sequence[list[str]], toxic: np.ndarray) -> dict[str, bool]:
-    """Which words of toxic texts are labelled: those with a feature far more frequent there."""
-    size = 1 << FEATURE_BITS
-    counts = np.zeros((2, size))
-    features = {w: word_features(w) for w in {w for words in texts for w in words}}
+def _evidence(texts: Sequence[np.ndarray], features: Sequence[list[int]], toxic: np.ndarray) -> np.ndarray:
+    """Which words are labelled: those with a feature far more frequent in toxic texts."""
+    counts = np.zeros((2, 1 << FEATURE_BITS))
     for words, label in zip(texts, toxic, strict=True):
-        counts[int(label), list({f for w in set(words) for f in features[w]})] += 1
+        counts[int(label), list({f for w in np.unique(words) for f in features[w]})] += 1
     rate = toxic.mean()
     clean, bad = counts
     n = np.maximum(clean + bad, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * (np.where(bad > 0, bad * np.log(bad / n / rate), 0) + np.where(clean > 0, clean * np.log(clean / n / (1 - rate)), 0))
     strong = (ratio > EVIDENCE) & (bad > 0.8 * n)
-    return {w: bool(strong[f].any()) for w, f in features.items()}
+    return np.array([strong[f].any() for f in features])
 
 
 def train_field(texts: Sequence[str], toxic: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the word features and exp(score) of neighbouring labels."""
-    weights = np.full((1 << FEATURE_BITS) + 1, 0.0)
+    weights = np.zeros((1 << FEATURE_BITS) + 1)
     weights[-1] = -6.0  # bias: toxic words are rare
-    step = np.zeros((2, 2))
     if not len(texts) or toxic.all() or not toxic.any():
-        return weights, np.exp(step)
-    split = [t.lower().split() for t in texts]
-    strong = _evidence(split, toxic)
-    number = {w: i for i, w in enumerate(strong)}
-    lists = [word_features(w) for w in strong]
-    width = max(map(len, lists), default=1) + 1
-    table = np.array([[*f, *[-2] * (width - 1 - len(f)), -1] for f in lists])
-    table[table == -2] = 1 << FEATURE_BITS  # unused places share the bias's slot and are masked out
-    used = np.array([[1.0] * len(f) + [0.0] * (width - 1 - len(f)) + [1.0] for f in lists])
-    table[table == -1] = 1 << FEATURE_BITS
-    tokens = np.array([number[w] for words in split for w in words], np.int64)
-    wanted = np.array([label and strong[w] for words, label in zip(split, toxic, strict=True) for w in words], float)
+        return weights, np.ones((2, 2))
+    number: dict[str, int] = {}
+    split = [np.array([number.setdefault(w, len(number)) for w in t.lower().split()], np.int32) for t in texts]
+    lists = [word_features(w) for w in number]
+    strong = _evidence(split, lists, toxic)
+    width = 6  # a word has up to five features, and the bias
+    table = np.full((len(lists), width), 1 << FEATURE_BITS, np.int32)
+    used = np.zeros((len(lists), width), np.float32)
+    used[:, -1] = 1
+    for i, found in enumerate(lists):
+        table[i, : len(found)] = found
+        used[i, : len(found)] = 1
+    tokens = np.concatenate(split)
+    wanted = strong[tokens] & np.repeat(toxic, [len(w) for w in split])
     lengths = np.array([min(SEGMENT, len(w) - k) for w in split for k in range(0, len(w), SEGMENT)], np.int64)
     first = np.zeros(len(tokens), bool)
     first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
@@ -139,7 +138,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> Data
     """
     usable = labels.where(training & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.where(F.length("text") <= TRAINING_CHARACTERS).select("doc_id", "text")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)  # bounded, so it may be broadcast
+    usable = usable.orderBy(F.xxhash64("doc_id"), "doc_id")
+    part = TRAINING_DOCUMENTS // 4
+    sample = usable.where("toxic = 1").limit(part).unionByName(usable.where("toxic = 0").limit(3 * part))  # bounded, so it may be broadcast
     rows = texts.join(F.broadcast(sample), "doc_id").select("text", "toxic").toPandas()
     field = docs.sparkSession.sparkContext.broadcast(train_field(rows["text"].tolist(), rows["toxic"].to_numpy() == 1))
 
