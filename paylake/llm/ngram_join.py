@@ -22,15 +22,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
+from paylake.llm.rowfilter import mark_keys, marked
 from paylake.llm.shingles import shingle_sets
 from paylake.llm.storage import materialise
 
 WEIGHT_BITS = 20  # columns share 2^20 frequency counters: 8 MB, whatever the corpus
-FILTER_BITS = 24  # rows to look up again are marked in a bitmap of 2 MB
+PIECES = 64  # the counters travel in so many parts
 
 
 def _bucket(columns: np.ndarray) -> np.ndarray:
@@ -42,51 +43,44 @@ def _row_id(columns: np.ndarray) -> int:
     return int((columns * np.uint64(0xD6E8FEB86659FD93) + np.uint64(len(columns))).sum(dtype=np.uint64).view(np.int64) if len(columns) else 0)
 
 
-def matrix_rows(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, row, size) of every document."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, sizes = [], []
-            for columns in shingle_sets(batch["text"].to_pylist(), width):
-                ids.append(_row_id(columns))
-                sizes.append(len(columns))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())], ["doc_id", "row", "size"])
-
+def matrix_rows(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, row, size) of every document, and how often the columns of each
+    counter occur in all of them. One scan gives both."""
+    names = ["doc_id", "row", "size", "piece", "counts"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, row long, size long")
-
 
-def column_weights(docs: DataFrame, width: int) -> np.ndarray:
-    """How often the columns of each counter occur in all documents."""
-    pieces = 64
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << WEIGHT_BITS, np.int64)
-        waiting: list[np.ndarray] = []
+        ids = None
         for batch in batches:
+            ids, rows, sizes = batch["doc_id"], [], []
+            waiting: list[np.ndarray] = []
             for columns in shingle_sets(batch["text"].to_pylist(), width):
-                waiting.append(columns)
-                if len(waiting) >= 4096:
-                    total += np.bincount(_bucket(np.concatenate(waiting)), minlength=len(total))
+                rows.append(_row_id(columns))
+                sizes.append(len(columns))
+                waiting.append(_bucket(columns))
+                if len(waiting) == 4096:
+                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
                     waiting = []
-        if waiting:
-            total += np.bincount(_bucket(np.concatenate(waiting)), minlength=len(total))
-        parts = [p.astype(np.uint32).tobytes() for p in np.split(total, pieces)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(pieces), pa.int32()), pa.array(parts, pa.binary())], ["piece", "counts"])
+            if waiting:
+                total += np.bincount(np.concatenate(waiting), minlength=len(total))
+            n = len(rows)
+            values = [ids, pa.array(rows, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
+            yield pa.RecordBatch.from_arrays(values, names)
+        if ids is not None:
+            counts = pa.array([part.astype("<u4").tobytes() for part in np.split(total, PIECES)], pa.binary())
+            values = [pa.nulls(PIECES, ids.type), pa.nulls(PIECES, pa.int64()), pa.nulls(PIECES, pa.int64()), pa.array(range(PIECES), pa.int32()), counts]
+            yield pa.RecordBatch.from_arrays(values, names)
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 << WEIGHT_BITS) // pieces, np.int64)
-        for batch in batches:
-            for counts in batch["counts"]:
-                total += np.frombuffer(counts.as_py(), np.uint32)
+        total = sum(np.frombuffer(c.as_py(), "<u4").astype(np.int64) for batch in batches for c in batch["counts"])
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["piece", "counts"])
 
-    rows = docs.select("text").mapInArrow(count, "piece int, counts binary").groupBy("piece").applyInArrow(add, "piece int, counts binary").collect()
-    total = np.zeros((pieces, (1 << WEIGHT_BITS) // pieces), np.int64)
-    for piece, counts in rows:
-        total[piece] = np.frombuffer(counts, np.int64)
-    return total.ravel()
+    found = materialise(docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, row long, size long, piece int, counts binary"), "rows")
+    weights = np.zeros((PIECES, (1 << WEIGHT_BITS) // PIECES), np.int64)
+    for piece, counts in found.where("piece is not null").select("piece", "counts").groupBy("piece").applyInArrow(add, "piece int, counts binary").collect():
+        weights[piece] = np.frombuffer(counts, np.int64)
+    return found.where("piece is null").select("doc_id", "row", "size"), weights.ravel()
 
 
 def _first_columns(docs: DataFrame, width: int, percent: int, weights: np.ndarray) -> DataFrame:
@@ -126,26 +120,18 @@ def _possible(a: str, b: str, percent: int) -> Column:
 def _columns_of(docs: DataFrame, rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """(row, columns) of the wanted rows, from one document each. A bitmap of
     fixed size tells the scan which documents to take apart again."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
     chosen = rows.join(wanted, "row", "left_semi").groupBy("row").agg(F.min("doc_id").alias("doc_id"))
-    words = chosen.select(slot.alias("slot")).groupBy(F.shiftright("slot", 5).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")
-    )
-    bitmap = np.zeros(1 << (FILTER_BITS - 5), np.int64)
-    for word, bits in words.collect():
-        bitmap[word] = bits
-    marked = docs.sparkSession.sparkContext.broadcast(bitmap)
+    bitmap = mark_keys(chosen.select(F.xxhash64("doc_id").alias("key")), "key")
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch["slot"].to_numpy()
-            batch = batch.filter(pa.array((marked.value[at >> 5] >> (at & 31)) & 1 == 1))
+            batch = batch.filter(pa.array(marked(bitmap.value, batch["key"].to_numpy())))
             if batch.num_rows:
                 sets = [s.tobytes() for s in shingle_sets(batch["text"].to_pylist(), width)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "columns"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    taken = docs.select("doc_id", "text", slot.alias("slot")).where(F.col("doc_id").isNotNull()).mapInArrow(take, f"doc_id {kind}, columns binary")
+    taken = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(take, f"doc_id {kind}, columns binary")
     return taken.join(chosen, "doc_id").select("row", "columns").dropDuplicates(["row"])
 
 
@@ -187,16 +173,15 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     each return a row. Rows without a ``doc_id`` are returned with a null
     component unless another row of their group has one.
     """
-    rows = materialise(matrix_rows(docs, width), "rows")
-    entries = _first_columns(docs, width, percent, column_weights(docs, width))
+    rows, weights = matrix_rows(docs, width)
+    entries = _first_columns(docs, width, percent, weights)
 
     # Columns that only one row has link nothing. Frequent ones are shared for certain and are not gathered.
-    rare = entries.where(~F.col("frequent")).drop("frequent")
-    counts = rare.groupBy("column").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low != high")
-    shared = materialise(
-        rare.join(counts.select("column"), "column", "left_semi").unionByName(entries.where("frequent").drop("frequent")).distinct(),
-        "shared",
-    )
+    # One window decides the first and keeps the second out of its partitions.
+    same = Window.partitionBy(F.when(~F.col("frequent"), F.col("column")).otherwise(F.xxhash64("column", "row")))
+    low, high = F.min("row").over(same), F.max("row").over(same)
+    seen = entries.withColumns({"low": low, "high": high}).where("frequent or low != high")
+    shared = materialise(seen.select("column", "row", "size", "position"), "shared")
 
     # Each row against the representative of its columns: the row with the fewest rarer columns.
     leader = shared.groupBy("column").agg(F.min(F.struct("position", "size", "row")).alias("leader"))
