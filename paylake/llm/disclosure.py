@@ -49,35 +49,45 @@ def _valid(kind: str, found: Column) -> Column:
     return F.length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once for each row, however often the
+    body, or a function inside it, refers to it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _running(steps: Column) -> Column:
     """Running sums of an array, in blocks, so that long arrays stay cheap."""
-    numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / _STEP).cast("int"))
-    blocks = F.transform(numbers, lambda k: F.slice(steps, k * _STEP + 1, _STEP))
 
     def add(total: Column, x: Column) -> Column:
         return total + x
 
-    sums = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), add))
-
-    def within(block: Column, k: Column) -> Column:
-        start = F.array(F.aggregate(F.slice(sums, F.lit(1), k), F.lit(0), add))
-        grown = F.aggregate(block, start, lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
+    def within(block: Column, start: Column) -> Column:
+        grown = F.aggregate(block, F.array(start), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
         return F.slice(grown, F.lit(2), F.size(block))
 
-    return F.flatten(F.transform(blocks, within))
+    def joined(blocks: Column) -> Column:
+        sums = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), add))
+        return _with(sums, lambda s: F.flatten(F.transform(blocks, lambda b, k: within(b, F.aggregate(F.slice(s, F.lit(1), k), F.lit(0), add)))))
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / _STEP).cast("int"))
+    return _with(F.transform(numbers, lambda k: F.slice(steps, k * _STEP + 1, _STEP)), joined)
 
 
 def _found(text: Column, pattern: str, kind: str) -> Column:
     """Every match of a pattern as (start, kind, end, value), in characters."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
-    before = F.concat(F.array(F.lit(0)), F.transform(values, lambda v: F.length(v)))
-    starts = _running(F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), F.slice(before, F.lit(1), F.size(values)), lambda a, b: a + b))
-    spans = F.zip_with(
-        starts, values, lambda start, v: F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(v)).alias("end"), v.alias("value"))
-    )
     empty = F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>")
-    return F.when(F.size(values) > 0, spans).otherwise(empty)
+
+    def spans(values: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), F.transform(values, lambda v: F.length(v)))
+        steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), F.slice(before, F.lit(1), F.size(values)), lambda a, b: a + b)
+        placed = F.zip_with(
+            _with(steps, _running), values,
+            lambda start, v: F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(v)).alias("end"), v.alias("value")),
+        )
+        return F.when(F.size(values) > 0, placed).otherwise(empty)
+
+    return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
 
 
 def _listed(spans: Column) -> Column:
