@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm.storage import materialise
@@ -13,23 +15,30 @@ from paylake.llm.storage import materialise
 RUN = 3
 
 
-def _runs(text: Column) -> Column:
-    """Every overlapping run of lines: a 96-bit hash and the line numbers it covers.
+def _runs(docs: DataFrame) -> DataFrame:
+    """(doc_id, key, a, b, covers): every overlapping run of lines, as a 128-bit
+    hash and the line numbers it covers.
 
     Blank lines don't count. A text of fewer lines is one run as a whole.
     """
-    lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
-    hashed = F.transform(
-        F.filter(lines, lambda x: x["line"] != ""),
-        lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("a"), F.hash(x["line"]).alias("b")),
-    )
-    starts = F.when(F.size(hashed) > 0, F.sequence(F.lit(1), F.greatest(F.size(hashed) - (RUN - 1), F.lit(1)))).otherwise(F.array().cast("array<int>"))
 
-    def run(start: Column) -> Column:
-        part = F.slice(hashed, start, RUN)
-        return F.struct(F.xxhash64(part["a"], part["b"]).alias("a"), F.hash(part["b"]).alias("b"), part["at"].alias("covers"))
-
-    return F.transform(starts, run)
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, covers, hashes = [], [], []
+            for i, text in enumerate(batch["text"].cast(pa.binary())):
+                lines = [line.strip(b" ") for line in (text.as_py() or b"").split(b"\n")]
+                filled = [at for at, line in enumerate(lines) if line]
+                for k in range(max(len(filled) - RUN + 1, min(len(filled), 1))):
+                    run = filled[k : k + RUN]
+                    rows.append(i)
+                    covers.append(run)
+                    hashes.append(blake2b(b"\n".join([lines[at] for at in run]), digest_size=16).digest())
+            a, b = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
+            of = batch.select(["doc_id", "key"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*of.columns, pa.array(a), pa.array(b), pa.array(covers, pa.list_(pa.int32()))], ["doc_id", "key", "a", "b", "covers"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(hashed, f"doc_id {kind}, key long, a long, b long, covers array<int>")
 
 
 def _without(docs: DataFrame) -> DataFrame:
@@ -63,9 +72,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("removed_lines")
     key = F.xxhash64("doc_id", "text", F.length("text"))
-    runs = materialise(
-        docs.select("doc_id", key.alias("key"), F.explode(_runs(F.col("text"))).alias("run")).select("doc_id", "key", "run.*"), "runs"
-    )
+    runs = materialise(_runs(docs.select("doc_id", key.alias("key"), "text")), "runs")
     place = F.struct("doc_id", "key", F.col("covers")[0].alias("at"))
     first = runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     later = runs.join(first, ["a", "b"]).where(place != F.col("first"))
