@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,44 +24,21 @@ from paylake.llm.storage import materialise
 
 END_OF_TEXT = 2
 GROUP_PIECES = 1 << 16  # pieces packed together in one task; groups of this size waste well under 1%
-CACHED_WORDS = 1 << 18  # words whose ids a Python worker remembers
 
 # How the byte-level vocabulary splits a text before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACE_RUNS = tuple(chr(c) + " " for c in range(0x3001) if chr(c).isspace())
 
 
 def token_encoder(ranks: bytes) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian 32-bit numbers.
 
-    ``ranks`` is the content of a rank file. A word and the space before it
-    never merge with what follows, so ids are remembered word by word; texts
-    with runs of white space, where that does not hold, are encoded whole.
+    ``ranks`` is the content of a rank file.
     """
     import tiktoken
 
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     encode = tiktoken.Encoding("pieces", pat_str=WORD_PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
-
-    def ids(text: str) -> bytes:
-        return np.array(encode(text), "<u4").tobytes()
-
-    class Words(dict):
-        def __missing__(self, word: str) -> bytes:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            found = self[word] = ids(" " + word)
-            return found
-
-    known = Words().__getitem__
-
-    def encoder(text: str) -> bytes:
-        if not text or any(run in text for run in _SPACE_RUNS):
-            return ids(text)
-        first, *rest = text.split(" ")
-        return ids(first) + b"".join(map(known, rest))
-
-    return encoder
+    return lambda text: array("I", encode(text)).tobytes()
 
 
 def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str, keep_ids: bool = False) -> DataFrame:
