@@ -9,6 +9,7 @@ every word of a text to be toxic.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -146,12 +147,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> Data
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, step = field.value
+        *weights, bias = weights.tolist()  # plain numbers: a word has only a few
 
         class Words(dict):
             def __missing__(self, word: str) -> float:
                 if len(self) >= CACHED_WORDS:
                     self.clear()
-                found = self[word] = float(np.exp(np.clip(weights[word_features(word)].sum() + weights[-1], -30, 30)))
+                score = bias + sum([weights[f] for f in word_features(word)])
+                found = self[word] = math.exp(min(30.0, max(-30.0, score)))
                 return found
 
         known = Words().__getitem__
