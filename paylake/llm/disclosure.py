@@ -1,11 +1,13 @@
 """Finds personal data in texts, and the words that would give it away.
 
 Patterns find the data itself: e-mail and network addresses, card and phone
-numbers. Each value found is a protected entity. Words that stand on a line with
-it are then weighed by information theory: the pointwise mutual information of
-word and entity over the whole corpus, as a share of the entity's own
-information. A word that tells nearly all about an entity is removed from the
-texts that hold it; one that tells much is generalised.
+numbers. Words that stand near it are then weighed by information theory: the
+pointwise mutual information of word and protected unit over the whole corpus,
+as a share of the unit's own information. A unit is a value, but also what many
+values have in common: the mail domain, the first digits of a number, the kind.
+So a word can be weighed too where every value stands in one text only. A word
+that tells nearly all about a unit is removed from the texts that hold it; one
+that tells much is generalised.
 
 Everything here is DataFrame functions; no text leaves the JVM.
 """
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 
 from paylake.llm.storage import materialise
 
-MIN_DOCUMENTS = 3  # a word and an entity that meet in fewer texts prove nothing
-REMOVE_FROM = 0.9  # share of an entity's information
+MIN_DOCUMENTS = 3  # a word and a unit that meet in fewer texts prove nothing
+MIN_EVIDENCE = 10.0  # nor do chance meetings with a common unit: texts times information, in nats
+REMOVE_FROM = 0.9  # share of a unit's information
 GENERALISE_FROM = 0.7
 _STEP = 128
 
@@ -105,9 +108,36 @@ def _row_key() -> Column:
     return F.struct(F.xxhash64("doc_id", "text"), F.hash("text", "doc_id"))
 
 
+def _sketches(text: Column) -> Column:
+    """Four numbers of which near copies share at least one: each stands for three
+    sentences picked by hash. Texts that share only a passage rarely agree."""
+    sentences = F.transform(F.split(F.lower(text), r"[.\n]"), lambda s: F.xxhash64(F.trim(s)))
+
+    def picked(hashes: Column) -> Column:
+        def least(k: int) -> Column:
+            return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(k)))))
+
+        return F.array(*[F.xxhash64(*[least(3 * i + j) for j in range(3)]) for i in range(4)])
+
+    return _with(sentences, picked)
+
+
+def _replaced(text: Column, spans: Column, shown: Callable[[Column], Column]) -> Column:
+    """``text`` with ``shown`` in place of each span. Of spans that overlap, the first counts."""
+
+    def put(done: Column, s: Column) -> Column:
+        kept = F.substring(text, done["at"] + 1, s["start"] - done["at"])
+        grown = F.struct(F.concat(done["text"], kept, shown(s)).alias("text"), s["end"].alias("at"))
+        return F.when(s["start"] < done["at"], done).otherwise(grown)
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    return F.aggregate(spans, start, put, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, n_email, n_ip, n_card, n_phone, base) for every document;
-    ``base`` holds what the patterns found. Null texts count as empty."""
+    """(doc_id, key, n_email, n_ip, n_card, n_phone, base, sketches) for every
+    document; ``base`` holds what the patterns found, ``sketches`` tells copies.
+    Null texts count as empty."""
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>")
     likely = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
@@ -116,30 +146,68 @@ def personal_data(docs: DataFrame) -> DataFrame:
         spans = F.filter(_found(F.col("text"), pattern, kind), _check(kind))
         rows = rows.withColumn(f"_{kind}", F.when(likely.get(kind, F.col("text").rlike("[0-9]")), spans).otherwise(none))
     counts = [F.size(f"_{kind}").cast("long").alias(f"n_{kind}") for kind in PATTERNS]
-    return rows.select("doc_id", "key", *counts, _in_order(F.concat(*[f"_{kind}" for kind in PATTERNS])).alias("base"))
+    return rows.select("doc_id", "key", *counts, _in_order(F.concat(*[f"_{kind}" for kind in PATTERNS])).alias("base"), _sketches(F.col("text")).alias("sketches"))
+
 
+def _units(span: Column) -> Column:
+    """The protected units of a value: its kind, its mail domain or first digits, and itself."""
+    kind, value = span["kind"], F.lower(span["value"])
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    group = (
+        F.when(kind == "email", F.substring_index(value, "@", -1)).when(kind == "ip", F.substring_index(value, ".", 2))
+        .when(kind == "card", F.substring(digits, 1, 6)).otherwise(F.substring(digits, 1, 4))
+    )
+    return F.array(kind, F.concat(kind, F.lit(":"), group), F.concat(F.lit("="), F.when(kind.isin("card", "phone"), digits).otherwise(value)))
 
-def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(entity, word, share): words that reveal a protected entity, with the
-    share of its information that they carry.
 
-    Counts are of documents and cover the whole corpus.
+def _originals(found: DataFrame) -> DataFrame:
+    """(key) of one document from every group of copies or near copies."""
+    sketched = found.select("key", F.posexplode("sketches").alias("i", "sketch"))
+    return sketched.groupBy("i", "sketch").agg(F.min("key").alias("key")).groupBy("key").count().where("count = 4").select("key")
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """(key, word): every word of every text, once and in lower case."""
+    return texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"))
+
+
+def protected_units(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts with personal data, (key, text), which is blanked out there; and
+    (key, unit, at), the numbers of the lines near each protected unit."""
+    holding = found.where(F.size("base") > 0).select("key", "base").dropDuplicates(["key"])
+    rows = docs.where(F.col("text").rlike("[0-9@]")).select(_row_key().alias("key"), "text").join(holding, "key").dropDuplicates(["key"])
+    blank = _replaced(F.col("text"), F.col("base"), lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]))
+    texts = materialise(rows.select("key", "base", blank.alias("text")), "blanked")
+    line = F.size(F.split(F.substring(F.col("text"), F.lit(1), F.col("span.start")), "\n")) - 1
+    placed = texts.select("key", "text", F.explode("base").alias("span")).select("key", F.explode(_units(F.col("span"))).alias("unit"), line.alias("line"))
+    return texts.select("key", "text"), materialise(placed.groupBy("key", "unit").agg(F.collect_set("line").alias("at")), "units")
+
+
+def disclosing_words(docs: DataFrame, found: DataFrame, texts: DataFrame, units: DataFrame) -> DataFrame:
+    """(unit, word, share): words that reveal a protected unit, with the share of
+    its information that they carry.
+
+    Counts are of documents and cover the whole corpus; a group of copies or near
+    copies counts once. Words inside personal data don't count.
     """
-    entities = found.where(F.size("base") > 0).select("key", F.array_distinct(F.transform("base", lambda s: s["value"])).alias("values"))
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select(_row_key().alias("key"), "text")
-    lines = texts.join(entities, "key").select("key", F.split("text", "\n").alias("lines"), F.explode("values").alias("entity"))
-    near = F.filter("lines", lambda line: F.contains(line, F.col("entity")))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.array_join(F.transform(near, lambda line: F.replace(line, F.col("entity"), F.lit(" "))), " ")), F.lit(_WORD), F.lit(0)))
-    known = entities.select(F.explode("values").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity")).where(F.col("of_entity") >= MIN_DOCUMENTS)
-    met = lines.join(known, "entity").select("entity", "of_entity", F.explode(words).alias("word"))
-    both = materialise(met.groupBy("entity", "of_entity", "word").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_DOCUMENTS), "together")
-
-    said = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"))
-    of_word = said.join(both.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("of_word"))
-    total = float(found.count())
-    shared = F.log(total * F.col("together") / (F.col("of_entity") * F.col("of_word")))
-    own = F.log(total / F.col("of_entity"))
-    return both.join(of_word, "word").select("entity", "word", (shared / own).alias("share")).where(F.col("share") >= GENERALISE_FROM)
+    originals = materialise(_originals(found), "originals")
+    total = float(originals.count())
+    own = texts.join(originals, "key", "left_semi")
+    held = units.join(originals, "key", "left_semi")
+    known = materialise(held.groupBy("unit").agg(F.count(F.lit(1)).alias("of_unit")).where(F.col("of_unit") >= MIN_DOCUMENTS), "known")
+    near = held.join(known, "unit", "left_semi").join(own.select("key", F.split("text", "\n").alias("lines")), "key")
+    spoken = _words(near.select(F.struct("key", "unit").alias("key"), F.array_join(F.transform("at", lambda i: F.get("lines", i)), " ").alias("text")))
+    met = spoken.groupBy(F.col("key.unit").alias("unit"), "word").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_DOCUMENTS)
+    both = materialise(met, "together")
+
+    aside = materialise(found.select("key").join(originals, "key", "left_anti").unionByName(texts.select("key")).distinct(), "aside")
+    others = docs.select(_row_key().alias("key"), "text").join(aside, "key", "left_anti")
+    said = _words(others).unionByName(_words(own)).join(both.select("word").distinct(), "word", "left_semi")
+    of_word = said.groupBy("word").agg(F.count(F.lit(1)).alias("of_word"))
+    shared = F.log(total * F.col("together") / (F.col("of_unit") * F.col("of_word")))
+    proven = F.startswith("unit", F.lit("=")) | (F.col("together") * shared >= MIN_EVIDENCE)
+    weighed = both.join(known, "unit").join(of_word, "word").where(proven & (F.col("of_unit") < total))
+    return weighed.select("unit", "word", (shared / F.log(total / F.col("of_unit"))).alias("share")).where(F.col("share") >= GENERALISE_FROM)
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
@@ -155,9 +223,9 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     ``doc_id`` get the same result.
     """
     found = materialise(personal_data(docs), "personal")
-    words = materialise(disclosing_words(docs, found), "words")
-    entities = found.where(F.size("base") > 0).select("key", F.explode(F.array_distinct(F.transform("base", lambda s: s["value"]))).alias("entity"))
-    per_text = entities.distinct().join(words, "entity").groupBy("key", "word").agg(F.max("share").alias("share"))
+    blanked, units = protected_units(docs, found)
+    words = materialise(disclosing_words(docs, found, blanked, units), "words")
+    per_text = units.join(words, "unit").groupBy("key", "word").agg(F.max("share").alias("share"))
     listed = materialise(per_text.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("shares")), "listed")
 
     texts = docs.where(F.col("text").rlike("[0-9@]")).select(_row_key().alias("key"), "text").join(listed, "key").dropDuplicates(["key"])
@@ -173,7 +241,7 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
         return ~F.exists("base", lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
 
     spans = F.when(F.col("words").isNull(), F.col("base")).otherwise(_in_order(F.concat("base", F.filter("words", outside))))
-    return found.join(added, "key", "left").select(*found.columns, spans.alias("spans"))
+    return found.join(added, "key", "left").select(*found.drop("sketches").columns, spans.alias("spans"))
 
 
 def sanitise(docs: DataFrame, disclosures: DataFrame) -> DataFrame:
@@ -183,19 +251,11 @@ def sanitise(docs: DataFrame, disclosures: DataFrame) -> DataFrame:
     known = disclosures.select("key", "spans").where(F.size("spans") > 0).dropDuplicates(["key"])
     rows = docs.select(F.struct("*").alias("doc"), "text", _row_key().alias("key")).join(known, "key", "left")
 
-    def put(done: Column, s: Column) -> Column:
+    def shown(s: Column) -> Column:
         general = F.when(s["value"].rlike(r"^\p{N}"), F.lit("[number]")).otherwise(F.lit("[word]"))
-        shown = F.when(s["kind"] == "remove", F.lit("")).when(s["kind"] == "generalise", general).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        kept = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
-        grown = F.struct(F.concat(done["text"], kept, shown).alias("text"), s["end"].alias("at"))
-        return F.when(s["start"] < done["at"], done).otherwise(grown)
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+        return F.when(s["kind"] == "remove", F.lit("")).when(s["kind"] == "generalise", general).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
 
-    safe = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", start, put, finish))
+    safe = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_replaced(F.col("text"), F.col("spans"), shown))
     return rows.withColumn("safe", safe).select(*[F.col("safe").alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 

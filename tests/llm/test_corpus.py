@@ -198,6 +198,16 @@ def test_revealing_words_are_removed(spark):
     assert safe[0] == texts[0] and all("Zorblax" not in safe[i] and "[email]" in safe[i] for i in range(60, 64))
 
 
+def test_words_beside_single_values_are_removed(spark):
+    # Made-up texts: every address stands in one text, and copies repeat a harmless word beside one.
+    plain = [f"plain words number {i}" for i in range(90)]
+    texts = [*plain, *[f"ask Zorblax at u{i}@mail.example today {i}" for i in range(5)], *["quiet Harbour of v@other.example"] * 6]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    safe = {r.doc_id: r.text for r in disclosure.sanitise(docs, disclosure.find_disclosures(docs)).collect()}
+    assert all("Zorblax" not in safe[i] and "[email]" in safe[i] for i in range(90, 95))
+    assert all(safe[i] == "quiet Harbour of [email]" for i in range(95, 101)) and safe[0] == texts[0]
+
+
 def test_labels_are_learned(spark, nothing):
     # Made-up texts: the insult is an invented word, and shouting marks poor quality.
     rng = random.Random(9)
