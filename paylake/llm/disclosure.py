@@ -23,6 +23,7 @@ from paylake.llm.storage import materialise
 
 MIN_DOCUMENTS = 3  # a word and a unit that meet in fewer texts prove nothing
 MIN_EVIDENCE = 10.0  # nor do chance meetings with a common unit: texts times information, in nats
+MIN_SENTENCES = 8  # below this, one changed sentence is too much for a near copy
 REMOVE_FROM = 0.9  # share of a unit's information
 GENERALISE_FROM = 0.7
 _STEP = 128
@@ -110,14 +111,16 @@ def _row_key() -> Column:
 
 def _sketches(text: Column) -> Column:
     """Four numbers of which near copies share at least one: each stands for three
-    sentences picked by hash. Texts that share only a passage rarely agree."""
-    sentences = F.transform(F.split(F.lower(text), r"[.\n]"), lambda s: F.xxhash64(F.trim(s)))
+    sentences picked by hash. Texts that share only a passage rarely agree. Texts
+    of few sentences are copies only when all of them are equal."""
+    sentences = F.transform(F.split(F.lower(text), r"\.\s|\n"), lambda s: F.xxhash64(F.trim(s)))
 
     def picked(hashes: Column) -> Column:
         def least(k: int) -> Column:
             return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(k)))))
 
-        return F.array(*[F.xxhash64(*[least(3 * i + j) for j in range(3)]) for i in range(4)])
+        several = F.array(*[F.xxhash64(*[least(3 * i + j) for j in range(3)]) for i in range(4)])
+        return F.when(F.size(hashes) >= MIN_SENTENCES, several).otherwise(F.array_repeat(F.xxhash64(hashes), 4))
 
     return _with(sentences, picked)
 
@@ -173,13 +176,15 @@ def _words(texts: DataFrame) -> DataFrame:
 
 def protected_units(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The texts with personal data, (key, text), which is blanked out there; and
-    (key, unit, at), the numbers of the lines near each protected unit."""
+    (key, unit, at), the numbers of the lines that hold each protected unit and of
+    their neighbours."""
     holding = found.where(F.size("base") > 0).select("key", "base").dropDuplicates(["key"])
     rows = docs.where(F.col("text").rlike("[0-9@]")).select(_row_key().alias("key"), "text").join(holding, "key").dropDuplicates(["key"])
     blank = _replaced(F.col("text"), F.col("base"), lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]))
     texts = materialise(rows.select("key", "base", blank.alias("text")), "blanked")
     line = F.size(F.split(F.substring(F.col("text"), F.lit(1), F.col("span.start")), "\n")) - 1
-    placed = texts.select("key", "text", F.explode("base").alias("span")).select("key", F.explode(_units(F.col("span"))).alias("unit"), line.alias("line"))
+    placed = texts.select("key", "text", F.explode("base").alias("span")).select("key", _units(F.col("span")).alias("units"), F.sequence(line - 1, line + 1).alias("lines"))
+    placed = placed.select("key", F.explode("units").alias("unit"), "lines").select("key", "unit", F.explode("lines").alias("line"))
     return texts.select("key", "text"), materialise(placed.groupBy("key", "unit").agg(F.collect_set("line").alias("at")), "units")
 
 
@@ -214,8 +219,8 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     """Per document what has to go: (doc_id, key, n_email, n_ip, n_card, n_phone,
     base, spans).
 
-    ``base`` is the personal data itself; ``spans`` adds the words that reveal it
-    there, of kind ``remove`` or ``generalise``. Both are in order of start, as
+    ``base`` is the personal data itself; ``spans`` adds the words that reveal any
+    of the corpus, of kind ``remove`` or ``generalise``. Both are in order of start, as
     (start, kind, end, value) in characters, end exclusive.
 
     ``docs`` needs doc_id and text; other columns are ignored. A null text counts
@@ -225,10 +230,11 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     found = materialise(personal_data(docs), "personal")
     blanked, units = protected_units(docs, found)
     words = materialise(disclosing_words(docs, found, blanked, units), "words")
-    per_text = units.join(words, "unit").groupBy("key", "word").agg(F.max("share").alias("share"))
-    listed = materialise(per_text.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("shares")), "listed")
+    shares = words.groupBy("word").agg(F.max("share").alias("share"))
+    per_text = _words(docs.select(_row_key().alias("key"), "text")).join(shares, "word")
+    listed = materialise(per_text.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("shares")), "listed")
 
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select(_row_key().alias("key"), "text").join(listed, "key").dropDuplicates(["key"])
+    texts = docs.select(_row_key().alias("key"), "text").join(listed, "key").dropDuplicates(["key"])
 
     def share(s: Column) -> Column:
         return F.col("shares")[F.lower(s["value"])]

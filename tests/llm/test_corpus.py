@@ -208,6 +208,14 @@ def test_words_beside_single_values_are_removed(spark):
     assert all(safe[i] == "quiet Harbour of [email]" for i in range(95, 101)) and safe[0] == texts[0]
 
 
+def test_revealing_words_go_from_every_text(spark):
+    # Made-up texts: a nickname stands on the line above an address, and in one text without it.
+    texts = [*[f"plain words number {i}" for i in range(60)], *[f"from Zorblax {i}\nz@mail.example" for i in range(6)], "Zorblax was here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    safe = {r.doc_id: r.text for r in disclosure.sanitise(docs, disclosure.find_disclosures(docs)).collect()}
+    assert safe[0] == texts[0] and all("Zorblax" not in safe[i] for i in range(60, 67)) and "was here" in safe[66]
+
+
 def test_labels_are_learned(spark, nothing):
     # Made-up texts: the insult is an invented word, and shouting marks poor quality.
     rng = random.Random(9)
