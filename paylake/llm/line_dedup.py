@@ -1,7 +1,12 @@
-"""Removes passages that repeat across a corpus, found as runs of three lines."""
+"""Removes passages that repeat across a corpus, found as runs of three lines.
+
+Long lines count as several: they are split at the ends of their sentences, so
+that a passage inside a paragraph is found as well.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -13,32 +18,64 @@ from pyspark.sql import functions as F
 from paylake.llm.storage import materialise
 
 RUN = 3
+LONG_LINE = 120  # bytes from which a line is split
+SHORT_SENTENCE = 24  # bytes; a shorter sentence stays with the next, as "No." alone says little
+_SENTENCE_END = re.compile("(?:[.!?]|…)+[\"')]*[ \\t]+|(?:。|！|？)+|।[ \\t]*|؟[ \\t]*".encode())
+
+
+def _split(line: bytes) -> list[bytes]:
+    """A line as its sentences, which joined give the line again; a short line stays whole."""
+    if len(line) < LONG_LINE:
+        return [line]
+    parts, start = [], 0
+    for end in _SENTENCE_END.finditer(line):
+        if end.end() - start >= SHORT_SENTENCE:
+            parts.append(line[start : end.end()])
+            start = end.end()
+    return [*parts, line[start:]] if start < len(line) else parts
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, a, b, covers): every overlapping run of lines, as a 128-bit
-    hash and the line numbers it covers.
+    """(doc_id, key, a, b, at, n): every overlapping run of lines, as a 128-bit
+    hash, the number of its first line and how many it covers.
 
     Blank lines don't count. A text of fewer lines is one run as a whole.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, covers, hashes = [], [], []
+            rows, starts, sizes, hashes = [], [], [], []
             for i, text in enumerate(batch["text"].cast(pa.binary())):
-                lines = [line.strip(b" ") for line in (text.as_py() or b"").split(b"\n")]
-                filled = [at for at, line in enumerate(lines) if line]
-                for k in range(max(len(filled) - RUN + 1, min(len(filled), 1))):
-                    run = filled[k : k + RUN]
+                lines = [x for line in (text.as_py() or b"").split(b"\n") for part in _split(line) if (x := part.strip(b" "))]
+                for k in range(max(len(lines) - RUN + 1, min(len(lines), 1))):
+                    run = lines[k : k + RUN]
                     rows.append(i)
-                    covers.append(run)
-                    hashes.append(blake2b(b"\n".join([lines[at] for at in run]), digest_size=16).digest())
+                    starts.append(k)
+                    sizes.append(len(run))
+                    hashes.append(blake2b(b"\n".join(run), digest_size=16).digest())
             a, b = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
             of = batch.select(["doc_id", "key"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*of.columns, pa.array(a), pa.array(b), pa.array(covers, pa.list_(pa.int32()))], ["doc_id", "key", "a", "b", "covers"])
+            yield pa.RecordBatch.from_arrays([*of.columns, pa.array(a), pa.array(b), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32())], ["doc_id", "key", "a", "b", "at", "n"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(hashed, f"doc_id {kind}, key long, a long, b long, covers array<int>")
+    return docs.mapInArrow(hashed, f"doc_id {kind}, key long, a long, b long, at int, n int")
+
+
+def _cut(text: bytes, gone: set[int]) -> bytes:
+    """``text`` without the lines, or sentences of long lines, numbered in ``gone``."""
+    kept, number = [], 0
+    for line in text.split(b"\n"):
+        left, touched = [], False
+        for part in _split(line):
+            filled = bool(part.strip(b" "))
+            if filled and number in gone:
+                touched = True
+            else:
+                left.append(part)
+            number += filled
+        if not touched or b"".join(left).strip(b" "):
+            kept.append(b"".join(left))
+    return b"\n".join(kept)
 
 
 def _without(docs: DataFrame) -> DataFrame:
@@ -46,25 +83,22 @@ def _without(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, removed in zip(batch["text"].to_pylist(), batch["removed"].to_pylist(), strict=True):
-                if removed:
-                    gone = set(removed)
-                    text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-                texts.append(text)
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            texts = [_cut(text, set(removed)) if removed else text for text, removed in zip(texts, batch["removed"].to_pylist(), strict=True)]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(batch["text"].type))
 
     return docs.mapInArrow(cut, docs.schema)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Keeps the first occurrence of every run of three lines in the corpus and
-    removes the lines that later ones cover.
+    removes the lines that later ones cover. A long line counts as several, one
+    for each sentence.
 
     First means the smallest ``doc_id``, then the earliest line. Whatever is
     removed still stands earlier in the corpus. Lines are compared without outer
     spaces. Returns the columns of ``docs`` with the new ``text``, and
-    ``removed_lines``, how many went (an input column of that name is replaced).
+    ``removed_lines``, how many of these went (an input column of that name is replaced).
 
     A null or blank text stays as it is. Rows that repeat both ``doc_id`` and
     text are one document and get the same result; rows without a ``doc_id``
@@ -73,10 +107,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("removed_lines")
     key = F.xxhash64("doc_id", "text", F.length("text"))
     runs = materialise(_runs(docs.select("doc_id", key.alias("key"), "text")), "runs")
-    place = F.struct("doc_id", "key", F.col("covers")[0].alias("at"))
+    place = F.struct("doc_id", "key", "at")
     first = runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     later = runs.join(first, ["a", "b"]).where(place != F.col("first"))
-    removed = later.select("key", F.explode("covers").alias("line")).groupBy("key").agg(F.collect_set("line").alias("removed"))
+    removed = later.select("key", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("line")).groupBy("key").agg(F.collect_set("line").alias("removed"))
 
     rows = docs.select(F.struct("*").alias("doc"), F.col("text"), key.alias("key")).join(removed, "key", "left")
     cut = _without(rows.select("doc", "text", "removed").withColumn("doc", F.col("doc").dropFields("text")) if len(docs.columns) > 1 else rows.select("text", "removed"))

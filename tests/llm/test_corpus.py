@@ -101,6 +101,18 @@ def test_removed_lines_stand_earlier(docs, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_passage_inside_a_line_is_removed_once(spark):
+    rng = random.Random(5)
+
+    def sentences(n: int) -> str:
+        return " ".join(" ".join(f"w{rng.randrange(9999)}" for _ in range(10)) + "." for _ in range(n))
+
+    passage, own = sentences(5), [sentences(4) for _ in range(4)]
+    docs = spark.createDataFrame([(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}\nend")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {1: (f"{own[0]} {passage} {own[1]}", 0), 2: (f"{own[2]} {own[3]}\nend", 5)}
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
