@@ -127,12 +127,11 @@ def _columns_of(docs: DataFrame, rows: DataFrame, wanted: DataFrame, width: int)
         for batch in batches:
             batch = batch.filter(pa.array(marked(bitmap.value, batch["key"].to_numpy())))
             if batch.num_rows:
-                sets = [s.tobytes() for s in shingle_sets(batch["text"].to_pylist(), width)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "columns"])
+                found = [(_row_id(s), s.tobytes()) for s in shingle_sets(batch["text"].to_pylist(), width)]
+                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())], ["row", "columns"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    taken = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(take, f"doc_id {kind}, columns binary")
-    return taken.join(chosen, "doc_id").select("row", "columns").dropDuplicates(["row"])
+    taken = docs.select("text", F.xxhash64("doc_id").alias("key")).mapInArrow(take, "row long, columns binary")
+    return taken.join(chosen.select("row"), "row", "left_semi").dropDuplicates(["row"])
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:

@@ -66,6 +66,14 @@ def test_similar_documents_match_all_pairs(docs, nothing):
     assert ngram_join.ngram_components(nothing).count() == 0
 
 
+def test_similar_documents_without_own_ids(spark):
+    words = [f"w{i}" for i in range(100)]
+    near, other = " ".join([*words[:-1], "x"]), " ".join(reversed(words))
+    rows = [(1, " ".join(words)), (None, near), (5, other), (5, "something else"), (3, other + " y")]
+    found = {(r.doc_id, r.n_shingles, r.component_id) for r in ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(1, 96, 1), (None, 96, 1), (5, 96, 3), (5, 1, 5), (3, 97, 3)}
+
+
 @pytest.mark.parametrize("primes", [exact_dedup.PRIMES, (2, 3)])  # tiny primes make different texts collide
 def test_exact_copies(docs, nothing, primes):
     groups = collections.defaultdict(list)
