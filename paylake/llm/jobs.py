@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paylake.llm.disclosure import disclosure_digest, find_disclosures
 from paylake.llm.exact_dedup import exact_copies
+from paylake.llm.language import identify_language
 from paylake.llm.line_dedup import drop_repeated_lines
 from paylake.llm.mixing import mix_sources
 from paylake.llm.ngram_join import ngram_components
@@ -70,3 +71,10 @@ def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_with_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every document holds personal data, or words that reveal it."""
     return disclosure_digest(find_disclosures(read_table(spark, sf_dir, "documents")))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Names the language of every document; a third of the labels is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return identify_language(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
