@@ -12,10 +12,11 @@ def _to_smallest(links: DataFrame, keep_larger_only: bool) -> DataFrame:
     """Hangs the neighbours of every node on the smallest one among them.
 
     ``links`` has (node, other). The minimum is pre-aggregated before the
-    shuffle, and the join back is one that adaptive execution can split, so a
+    shuffle and written; adaptive execution can then split the join back, so a
     node with very many neighbours does not end in one task.
     """
     least = links.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+    least = materialise(least, "least")
     joined = links.join(least, "node")
     if keep_larger_only:
         moved = joined.where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("least").alias("other"))
@@ -47,4 +48,5 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             )
         before = state
         both = current.unionByName(current.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        current = materialise(_to_smallest(_to_smallest(both, True), False), "links")
+        larger_moved = materialise(_to_smallest(both, True), "links")
+        current = materialise(_to_smallest(larger_moved, False), "links")

@@ -22,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
 from paylake.llm.rowfilter import mark_keys, marked
-from paylake.llm.shingles import shingle_sets
+from paylake.llm.shingles import shingle_sets, small_batches
 from paylake.llm.storage import materialise
 
 WEIGHT_BITS = 20  # columns share 2^20 frequency counters: 8 MB, whatever the corpus
@@ -52,18 +53,12 @@ def matrix_rows(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << WEIGHT_BITS, np.int64)
         ids = None
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, rows, sizes = batch["doc_id"], [], []
-            waiting: list[np.ndarray] = []
             for columns in shingle_sets(batch["text"].to_pylist(), width):
                 rows.append(_row_id(columns))
                 sizes.append(len(columns))
-                waiting.append(_bucket(columns))
-                if len(waiting) == 4096:
-                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
-                    waiting = []
-            if waiting:
-                total += np.bincount(np.concatenate(waiting), minlength=len(total))
+                np.add.at(total, _bucket(columns), 1)
             n = len(rows)
             values = [ids, pa.array(rows, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
             yield pa.RecordBatch.from_arrays(values, names)
@@ -83,16 +78,15 @@ def matrix_rows(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     return found.where("piece is null").select("doc_id", "row", "size"), weights.ravel()
 
 
-def _first_columns(docs: DataFrame, width: int, percent: int, weights: np.ndarray) -> DataFrame:
+def _first_columns(docs: DataFrame, width: int, percent: int, shared: Broadcast[np.ndarray]) -> DataFrame:
     """(column, row, size, position, frequent): the block of rarest columns in
     which a row must meet every row similar to it. ``frequent`` marks columns
-    whose counter stands far above the others."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-    frequent = 8 * weights.mean() + 64
+    whose counter in ``shared`` stands far above the others."""
+    frequent = 8 * shared.value.mean() + 64
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal rows meet in one row here already
-        for batch in batches:
+        for batch in small_batches(batches):
             out: list[tuple[np.ndarray, ...]] = []
             for columns in shingle_sets(batch["text"].to_pylist(), width):
                 n = len(columns)
@@ -124,24 +118,26 @@ def _columns_of(docs: DataFrame, rows: DataFrame, wanted: DataFrame, width: int)
     bitmap = mark_keys(chosen.select(F.xxhash64("doc_id").alias("key")), "key")
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             batch = batch.filter(pa.array(marked(bitmap.value, batch["key"].to_numpy())))
             if batch.num_rows:
                 found = [(_row_id(s), s.tobytes()) for s in shingle_sets(batch["text"].to_pylist(), width)]
                 yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())], ["row", "columns"])
 
     taken = docs.select("text", F.xxhash64("doc_id").alias("key")).mapInArrow(take, "row long, columns binary")
-    return taken.join(chosen.select("row"), "row", "left_semi").dropDuplicates(["row"])
+    sets = materialise(taken.join(chosen.select("row"), "row", "left_semi").dropDuplicates(["row"]), "columns")
+    bitmap.destroy()
+    return sets
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full overlap reaches the similarity."""
     pairs = materialise(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    sets = materialise(_columns_of(docs, rows, wanted, width), "columns")
+    sets = _columns_of(docs, rows, wanted, width)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keep = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
@@ -173,7 +169,8 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     component unless another row of their group has one.
     """
     rows, weights = matrix_rows(docs, width)
-    entries = _first_columns(docs, width, percent, weights)
+    counters = docs.sparkSession.sparkContext.broadcast(weights)
+    entries = _first_columns(docs, width, percent, counters)
 
     # Columns that only one row has link nothing. Frequent ones are shared for certain and are not gathered.
     # One window decides the first and keeps the second out of its partitions.
@@ -181,9 +178,11 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     low, high = F.min("row").over(same), F.max("row").over(same)
     seen = entries.withColumns({"low": low, "high": high}).where("frequent or low != high")
     shared = materialise(seen.select("column", "row", "size", "position"), "shared")
+    counters.destroy()
 
     # Each row against the representative of its columns: the row with the fewest rarer columns.
-    leader = shared.groupBy("column").agg(F.min(F.struct("position", "size", "row")).alias("leader"))
+    # It is written first: Spark splits a skewed join only if neither side is an aggregate on the same key.
+    leader = materialise(shared.groupBy("column").agg(F.min(F.struct("position", "size", "row")).alias("leader")), "leaders")
     star = (
         shared.alias("m").join(leader.selectExpr("column", "leader.*").alias("l"), "column")
         .where((F.col("m.row") != F.col("l.row")) & _possible("m", "l", percent))
@@ -198,7 +197,7 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     known = materialise(known, "known")
     parts = known.groupBy("column", "part").agg(F.count(F.lit(1)).alias("n"))
     largest = parts.groupBy("column").agg(F.max(F.struct("n", "part")).getField("part").alias("largest"), F.count(F.lit(1)).alias("parts"))
-    others = known.join(largest.where("parts > 1"), "column").where("part != largest").drop("parts", "largest")
+    others = known.join(materialise(largest.where("parts > 1"), "largest"), "column").where("part != largest").drop("parts", "largest")
     rest = (
         others.alias("m").join(known.alias("l"), (F.col("m.column") == F.col("l.column")) & (F.col("m.part") != F.col("l.part")) & _possible("m", "l", percent))
         .select(F.least("m.row", "l.row").alias("a"), F.greatest("m.row", "l.row").alias("b"))
@@ -211,7 +210,7 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     members = rows.join(groups, rows.row == groups.node, "left").select(
         "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "row")).alias("part")
     )
-    smallest = members.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("smallest"))
+    smallest = materialise(members.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("smallest")), "smallest")
     return members.join(smallest, "part", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
     )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
+BATCH_ROWS = 256  # texts whose results are held at once
 SLICE_BYTES = 1 << 20  # texts are hashed in slices of about this size, to bound memory
 _SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 _BASE = 0x9E3779B97F4A7C15
@@ -18,6 +20,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most BATCH_ROWS, so that a task holds the
+    results of few texts however large the batches are that it is given."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def _numbers(n: int, seed: int) -> np.ndarray:
     return mix((np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed)) * np.uint64(_BASE))
 
