@@ -114,7 +114,8 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: int) -> Network:
 
 
 def _training_windows(docs: DataFrame, training: Column, sample: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Windows of at most ``sample`` texts of each language, and their languages."""
+    """Windows of at most ``sample`` texts of each language, and their languages.
+    The ids of so few texts are broadcast, so that no text is shuffled."""
     known = docs.where(training & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = Window.partitionBy("lang").orderBy("draw", "doc_id")
     chosen = (
@@ -132,7 +133,7 @@ def _training_windows(docs: DataFrame, training: Column, sample: int) -> tuple[n
                     found.append(rows[k].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], ["lang", "bytes"])
 
-    rows = known.join(chosen, ["lang", "doc_id"], "left_semi").select("lang", "text").mapInArrow(cut, "lang string, bytes binary").collect()
+    rows = known.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").select("lang", "text").mapInArrow(cut, "lang string, bytes binary").collect()
     rows.sort()
     languages = sorted({r[0] for r in rows})
     windows = np.frombuffer(b"".join(bytes(r[1]) for r in rows), np.uint8).reshape(-1, WINDOW)

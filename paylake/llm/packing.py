@@ -10,6 +10,7 @@ first.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from array import array
@@ -29,16 +30,22 @@ GROUP_PIECES = 1 << 16  # pieces packed together in one task; groups of this siz
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def token_encoder(ranks: bytes) -> Callable[[str], bytes]:
+def token_encoder(ranks: bytes, marks: dict[str, int]) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian 32-bit numbers.
 
-    ``ranks`` is the content of a rank file.
+    ``ranks`` is the content of a rank file. ``marks`` are pieces of text that
+    the vocabulary keeps whole, and their ids.
     """
     import tiktoken
 
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    encode = tiktoken.Encoding("pieces", pat_str=WORD_PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
-    return lambda text: array("I", encode(text)).tobytes()
+    pieces = tiktoken.Encoding("pieces", pat_str=WORD_PATTERN, mergeable_ranks=merges, special_tokens=marks)
+
+    def encode(text: str) -> bytes:
+        marked = any(mark in text for mark in marks)
+        return array("I", pieces.encode(text, allowed_special="all") if marked else pieces.encode_ordinary(text)).tobytes()
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str, keep_ids: bool = False) -> DataFrame:
@@ -47,11 +54,13 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str, keep_ids: b
     What remains over is the first piece."""
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), "rb") as f:
+        marks = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = token_encoder(ranks.value)
+        encoder = token_encoder(ranks.value, marks)
         for batch in batches:
             row, piece, start, length, crc, kept = [], [], [], [], [], []
             for i, text in enumerate(batch["text"]):

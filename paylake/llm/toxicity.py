@@ -129,9 +129,10 @@ def train_field(texts: Sequence[str], toxic: np.ndarray, rounds: int = 60) -> tu
     return weights, np.exp(step)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, keep: str = "doc_id") -> DataFrame:
     """(doc_id, score, spans) for every document: how likely it is toxic, and
     the (start, end), in characters, of the words likelier toxic than not.
+    ``keep`` names another column to return in place of doc_id.
 
     ``labels`` has doc_id and toxic; ``training`` picks the rows of it to learn
     from, of which at most TRAINING_DOCUMENTS are used. Null labels are ignored.
@@ -176,7 +177,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> Data
                     else:
                         spans.append([])
                 kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64()), pa.array(spans, kind)], ["doc_id", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([batch[keep], pa.array(scores, pa.float64()), pa.array(spans, kind)], [keep, "score", "spans"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(tag, f"doc_id {kind}, score double, spans array<struct<start:int,end:int>>")
+    kind = docs.schema[keep].dataType.simpleString()
+    return docs.select(keep, "text").mapInArrow(tag, f"{keep} {kind}, score double, spans array<struct<start:int,end:int>>")

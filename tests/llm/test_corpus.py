@@ -125,7 +125,8 @@ def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    marked = docs.sparkSession.createDataFrame([(900, "one<|endoftext|> two <|endoftext|>"), (901, "<|endoftext|")], "doc_id long, text string")
+    docs = docs.select("doc_id", "text").unionByName(marked)
     packed = packing.pack_documents(docs, 1024, keep_ids=True).toPandas()
     for i, text in _by_id(docs).items():
         own = packed[packed.doc_id == i].sort_values("piece")
