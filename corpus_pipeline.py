@@ -21,10 +21,10 @@ TOXIC_FROM = 0.3
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the toxicity model rejects."""
-    scores = score_toxicity(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    rejected = materialise(scores.where(F.col("score") >= TOXIC_FROM).select("doc_id").distinct(), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drops the documents that the toxicity model rejects, with or without a doc_id."""
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    scores = score_toxicity(whole, read_table(spark, sf_dir, "labels"), F.lit(True), keep="document")
+    return scores.where(F.col("score") < TOXIC_FROM).select("document.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +34,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of every group of near copies."""
-    others = materialise(ngram_components(docs).where("doc_id != component_id").select("doc_id").distinct(), "others")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of every group of near copies: the one with the smallest
+    doc_id, and one without a doc_id only where no other is there. Of rows that
+    repeat, one stays; a document without words has no copies and stays."""
+    order = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    numbered = materialise(docs.select(order.alias("doc_id"), "text", F.struct("*").alias("document")), "numbered")
+    first = ngram_components(numbered).where("doc_id = component_id").select("doc_id")
+    return numbered.join(first, "doc_id", "left_semi").select("document.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
