@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylake.llm.shingles import mix, shingle_sets
+
 TRAINING_DOCUMENTS = 4000  # at most so many labelled documents train the model, a quarter of them toxic
 TRAINING_CHARACTERS = 20_000  # and none longer than this, which bounds the driver's memory
 FEATURE_BITS = 18
@@ -92,6 +94,22 @@ def _evidence(texts: Sequence[np.ndarray], features: Sequence[list[int]], toxic:
     return np.array([strong[f].any() for f in features])
 
 
+def without_copies(texts: Sequence[str]) -> np.ndarray:
+    """Places of texts that are not mostly the same as an earlier one.
+
+    Copies of one toxic text would make all its harmless words look toxic. Each
+    text has eight marks, the least of its five-word shingles in eight orders; one
+    mark in common with an earlier text is enough to be left out."""
+    seen: set[int] = set()
+    kept = []
+    for i, found in enumerate(shingle_sets(list(texts), 5)):
+        marks = {int(mix(found + np.uint64(k * 0x9E3779B97F4A7C15 % (1 << 64))).min()) for k in range(8)} if len(found) else set()
+        if marks and seen.isdisjoint(marks):
+            kept.append(i)
+        seen |= marks
+    return np.array(kept, np.int64)
+
+
 def train_field(texts: Sequence[str], toxic: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the word features and exp(score) of neighbouring labels."""
     weights = np.zeros((1 << FEATURE_BITS) + 1)
@@ -144,6 +162,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, keep: s
     part = TRAINING_DOCUMENTS // 4
     sample = usable.where("toxic = 1").limit(part).unionByName(usable.where("toxic = 0").limit(3 * part))  # bounded, so it may be broadcast
     rows = texts.join(F.broadcast(sample), "doc_id").select("text", "toxic").toPandas()
+    rows = rows.iloc[without_copies(rows["text"])]
     field = docs.sparkSession.sparkContext.broadcast(train_field(rows["text"].tolist(), rows["toxic"].to_numpy() == 1))
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
