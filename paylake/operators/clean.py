@@ -148,7 +148,8 @@ def stage(landing: DataFrame, as_of) -> DataFrame:
     """Staging view: keyed lines with a positive plain-number amount, typed and
     stamped with the load time. Repeated lines stay; blank IDs are kept."""
     amount = plain_number("amount")
-    return landing.where(F.col("transaction_id").isNotNull() & (amount > 0)).select(
+    exact = plain_number("amount", "decimal(38,18)")  # 0.004 is positive, though it rounds to nothing
+    return landing.where(F.col("transaction_id").isNotNull() & (exact > 0)).select(
         "transaction_id",
         "customer_id",
         "merchant_id",
@@ -163,8 +164,8 @@ def stage(landing: DataFrame, as_of) -> DataFrame:
 def stage_counts(landing: DataFrame, max_bad_pct: float = 5.0) -> DataFrame:
     """Row funnel of a run in one pass: input, after the validity filter,
     after dedup, output, bad share and survival, with the gate's status."""
-    amount = plain_number("amount")
-    ok = ~is_blank("transaction_id") & (amount >= 0)
+    exact = plain_number("amount", "decimal(38,18)")  # -0.001 is negative, though it rounds to 0
+    ok = ~is_blank("transaction_id") & (exact >= 0)
     agg = landing.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.coalesce(ok, F.lit(False))).alias("after_filter"),

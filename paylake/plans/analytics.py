@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.functions import sqltext as q
 from paylake.functions.columns import upper_trim
 from paylake.operators import analytics, business, clean
-from paylake.plans.defaults import AS_OF, FEE_DAY
+from paylake.operators.churn import predict_churn
+from paylake.operators.fraud import screen
+from paylake.plans.defaults import AS_OF, FEE_DAY, FORECAST_FROM
 from paylake.sources.tables import read_table
 
 
@@ -384,3 +386,14 @@ FROM b
 WHERE txn_count >= 2 AND revenue_per_txn < 1000
 """
 
+
+def churn_prediction(spark: SparkSession, root: str, as_of: date = FORECAST_FROM) -> DataFrame:
+    """Which customers will make no transaction in the 14 days from ``as_of`` on,
+    beside what happened."""
+    return predict_churn(read_table(spark, root, "txn_landing"), as_of)
+
+
+def fraud_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Suspicious transactions with severity and reason, and the legitimate
+    customers who would be blocked at each score."""
+    return screen(_silver(spark, root), read_table(spark, root, "customer_master"), read_table(spark, root, "merchant_master"))
