@@ -1,7 +1,7 @@
 """Removes passages that repeat across a corpus, found as runs of three lines.
 
-Long lines count as several: they are split at the ends of their sentences, so
-that a passage inside a paragraph is found as well.
+Every sentence counts as a line of its own, so that a passage is found however its
+sentences are spread over lines.
 """
 
 from __future__ import annotations
@@ -15,24 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paylake.llm.rowfilter import mark_keys, marked
 from paylake.llm.storage import materialise
 
 RUN = 3
-LONG_LINE = 120  # bytes from which a line is split
-SHORT_SENTENCE = 24  # bytes; a shorter sentence stays with the next, as "No." alone says little
+SHORT_SENTENCE = 24  # bytes; a shorter sentence stays with the next of its line, as "No." alone says little
 _SENTENCE_END = re.compile("(?:[.!?]|…)+[\"')]*[ \\t]+|(?:。|！|？)+|।[ \\t]*|؟[ \\t]*".encode())
 
 
 def _split(line: bytes) -> list[bytes]:
-    """A line as its sentences, which joined give the line again; a short line stays whole."""
-    if len(line) < LONG_LINE:
-        return [line]
-    parts, start = [], 0
+    """A line as its sentences, which joined give the line again. Whether a part
+    ends at a sentence depends on that sentence alone, not on what stands before it."""
+    parts, start, last = [], 0, 0
     for end in _SENTENCE_END.finditer(line):
-        if end.end() - start >= SHORT_SENTENCE:
+        if end.end() - last >= SHORT_SENTENCE:
             parts.append(line[start : end.end()])
             start = end.end()
-    return [*parts, line[start:]] if start < len(line) else parts
+        last = end.end()
+    return [*parts, line[start:]] if start < len(line) or not line else parts
 
 
 def _runs(docs: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _runs(docs: DataFrame) -> DataFrame:
 
 
 def _cut(text: bytes, gone: set[int]) -> bytes:
-    """``text`` without the lines, or sentences of long lines, numbered in ``gone``."""
+    """``text`` without the sentences numbered in ``gone``."""
     kept, number = [], 0
     for line in text.split(b"\n"):
         left, touched = [], False
@@ -78,6 +78,17 @@ def _cut(text: bytes, gone: set[int]) -> bytes:
     return b"\n".join(kept)
 
 
+def _meeting(runs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The runs that may be repeated ones: few others reach the shuffle of the exact join."""
+    bitmap = mark_keys(repeated, "a")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(bitmap.value, batch["a"].to_numpy())))
+
+    return runs.mapInArrow(keep, runs.schema)
+
+
 def _without(docs: DataFrame) -> DataFrame:
     """``docs`` with the lines numbered in ``removed`` taken out of ``text``."""
 
@@ -92,8 +103,7 @@ def _without(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Keeps the first occurrence of every run of three lines in the corpus and
-    removes the lines that later ones cover. A long line counts as several, one
-    for each sentence.
+    removes the lines that later ones cover. Each sentence of a line counts as one.
 
     First means the smallest ``doc_id``, then the earliest line. Whatever is
     removed still stands earlier in the corpus. Lines are compared without outer
@@ -108,9 +118,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text", F.length("text"))
     runs = materialise(_runs(docs.select("doc_id", key.alias("key"), "text")), "runs")
     place = F.struct("doc_id", "key", "at")
-    first = runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
-    later = runs.join(first, ["a", "b"]).where(place != F.col("first"))
+    # Both are written before they are joined, so that Spark knows their size and can split a very common run.
+    first = materialise(runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"), "repeated")
+    later = _meeting(runs, first).join(first, ["a", "b"]).where(place != F.col("first"))
     removed = later.select("key", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("line")).groupBy("key").agg(F.collect_set("line").alias("removed"))
+    removed = materialise(removed, "removed")
 
     rows = docs.select(F.struct("*").alias("doc"), F.col("text"), key.alias("key")).join(removed, "key", "left")
     cut = _without(rows.select("doc", "text", "removed").withColumn("doc", F.col("doc").dropFields("text")) if len(docs.columns) > 1 else rows.select("text", "removed"))

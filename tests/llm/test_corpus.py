@@ -121,6 +121,15 @@ def test_passage_inside_a_line_is_removed_once(spark):
     assert found == {1: (f"{own[0]} {passage} {own[1]}", 0), 2: (f"{own[2]} {own[3]}\nend", 5)}
 
 
+def test_passage_is_found_however_it_is_broken_into_lines(spark):
+    rng = random.Random(7)
+    said = [" ".join(f"w{rng.randrange(9999)}" for _ in range(6)) + "." for _ in range(6)]
+    forms = [" ".join(said), "\n".join(" ".join(said[k : k + 2]) for k in (0, 2, 4)), "\n".join(said)]
+    docs = spark.createDataFrame([(i, f"own {i} beginning of a text.\n{form}\nown {i} end of a text.") for i, form in enumerate(forms)], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found[0][1] == 0 and all(found[i] == (f"own {i} beginning of a text.\nown {i} end of a text.", 6) for i in (1, 2))
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 
