@@ -5,9 +5,10 @@ lists, failure rates, spend thresholds, inactivity, growth and refund rates.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,30 +145,55 @@ class RefusedQuery(ValueError):
     pass
 
 
+def _nodes(plan) -> Iterator:
+    """A plan's nodes with those of its subqueries; temporary views are not entered."""
+    yield plan
+    if plan.getClass().getSimpleName() != "View":
+        for inner in (plan.children(), plan.subqueries()):
+            for k in range(inner.size()):
+                yield from _nodes(inner.apply(k))
+
+
+def _refuse_writes(spark: SparkSession, sql: str) -> None:
+    """Parses without running: a statement that writes or defines anything is refused."""
+    gateway = spark.sparkContext._gateway
+    logical = "org.apache.spark.sql.catalyst.plans.logical."
+    for node in _nodes(spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)):
+        if any(is_instance_of(gateway, node, logical + kind) for kind in ("Command", "ParsedStatement")):
+            raise RefusedQuery("only SELECT statements are allowed")
+
+
+def _refuse_other_tables(result: DataFrame, tables: set[str]) -> None:
+    """Looks at what every name was resolved to, so text inside quotes or a CTE of
+    the same name cannot open a table that was not given."""
+    for node in _nodes(result._jdf.queryExecution().analyzed()):
+        kind = node.getClass().getSimpleName()
+        if kind == "View":
+            name = node.desc().identifier()
+            if name.database().isDefined() or name.table().lower() not in tables:
+                raise RefusedQuery(f"unknown table: {name.table()}")
+        elif node.children().isEmpty() and kind not in ("OneRowRelation", "LocalRelation", "Range", "CTERelationRef"):
+            raise RefusedQuery("only the given tables may be read")
+
+
 def run_select(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
                max_rows: int = 500, args: dict | None = None) -> DataFrame:
     """Runs one ad-hoc SELECT over the given named tables with a row cap.
 
-    A keyword and table-name check, not a security boundary: statements that
-    do not start with SELECT or WITH, or contain a write or DDL keyword, or
-    name a table outside ``tables`` are refused.
+    Refused are statements that do not start with SELECT or WITH, hold a write or
+    DDL keyword outside quotes, or read anything but ``tables``: other views,
+    catalog tables and files by path. Functions are not restricted.
     """
     text = sql.strip().rstrip(";")
-    if ";" in text:
-        raise RefusedQuery("one statement only")
     if not re.match(r"(?is)^\s*(select|with)\b", text):
         raise RefusedQuery("only SELECT statements are allowed")
     words = set(re.findall(r"[A-Za-z_]+", re.sub(r"'[^']*'", "''", text).upper()))
     bad = [k for k in FORBIDDEN_KEYWORDS if k in words]
     if bad:
         raise RefusedQuery(f"forbidden keyword: {bad[0]}")
+    _refuse_writes(spark, text)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    ctes = {m.lower() for m in re.findall(r"(?i)\b([A-Za-z_][A-Za-z0-9_]*)\s+AS\s*\(", text)}
-    plan = spark.sql(f"EXPLAIN EXTENDED {text}", args or {}).first()[0]
-    named = {m.replace(", ", ".").lower() for m in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)}
-    unknown = sorted(named - ctes - {t.lower() for t in tables})
-    if unknown:
-        raise RefusedQuery(f"unknown table: {unknown[0]}")
-    return spark.sql(text, args or {}).limit(max_rows)
-
+    result = spark.sql(text, args or {})
+    _refuse_other_tables(result, {t.lower() for t in tables})
+    return result.limit(max_rows)

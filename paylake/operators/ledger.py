@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paylake.functions.columns import MONEY, is_blank, money_sum, sum_if
 from paylake.operators.clean import dedup_latest
+from paylake.sources.sinks import scratch_path
 
 LEDGER_COLUMNS = ("transaction_id", "customer_id", "merchant_name", "transaction_amount",
                   "transaction_timestamp", "transaction_type", "source_system", "payment_method", "region")
@@ -122,7 +123,7 @@ def canonicalize_names(df: DataFrame, brands: DataFrame, column: str = "merchant
     upper-cased form starts with; otherwise the name is only trimmed.
 
     Candidate prefixes are generated for the (few) distinct brand lengths and
-    equi-joined against the broadcast brand list, so no row is compared with
+    equi-joined against the brand list, so no row is compared with
     every brand. The rows must carry a unique ``transaction_id``.
     """
     b = brands.select(F.upper(F.trim("merchant_name")).alias("_brand")).where(
@@ -133,7 +134,7 @@ def canonicalize_names(df: DataFrame, brands: DataFrame, column: str = "merchant
                       name.alias("_u"))
     cands = cands.where(F.length("_u") >= F.col("_n")).select(
         "transaction_id", F.col("_u").substr(F.lit(1), F.col("_n")).alias("_brand"))
-    best = cands.join(F.broadcast(b), "_brand").groupBy("transaction_id").agg(F.min("_brand").alias("_best"))
+    best = cands.join(b, "_brand").groupBy("transaction_id").agg(F.min("_brand").alias("_best"))
     out = df.join(best, "transaction_id", "left")
     return out.withColumn(column, F.coalesce(F.col("_best"), F.trim(F.col(column)))).drop("_best")
 
@@ -151,11 +152,15 @@ def reclassify_negatives(df: DataFrame, mode: str = "reclassify") -> DataFrame:
 # Fixes in the order the remediation applies them.
 FIX_ORDER = ("drop_missing_ids", "dedup", "fill_defaults", "normalize_timestamps",
              "drop_future", "canonicalize_names", "reclassify_negatives")
+ROW_FIXES = ("drop_missing_ids", "dedup", "drop_future")
 
 
-def apply_treatment(ledger: DataFrame, merchants: DataFrame, decisions: dict[str, str] | None = None) -> DataFrame:
+def apply_treatment(ledger: DataFrame, merchants: DataFrame, decisions: dict[str, str] | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Rebuilds a trusted ledger applying only fixes marked APPLY, in the fixed
-    order; REJECT and INVESTIGATE do nothing. Rows are flagged CLEANED."""
+    order; REJECT and INVESTIGATE do nothing. Rows are flagged CLEANED.
+
+    Also returns how many rows each applied fix removed, counted on the way. The
+    rows left are written once, as name matching reads them twice."""
     decisions = decisions or {f: "APPLY" for f in FIX_ORDER}
     steps = {
         "drop_missing_ids": drop_missing_keys,
@@ -166,11 +171,22 @@ def apply_treatment(ledger: DataFrame, merchants: DataFrame, decisions: dict[str
         "canonicalize_names": lambda d: canonicalize_names(d, merchants),
         "reclassify_negatives": reclassify_negatives,
     }
-    out = ledger
+    count = F.count(F.lit(1)).alias("rows")
+    counts = [("", Observation())]
+    out = ledger.observe(counts[0][1], count)
     for fix in FIX_ORDER:
+        if fix == "canonicalize_names":  # the fixes that remove rows come before it
+            path = scratch_path(ledger.sparkSession, "remediation")
+            out.write.parquet(path)
+            out = ledger.sparkSession.read.schema(out.schema).parquet(path)
         if decisions.get(fix, "REJECT") == "APPLY":
             out = steps[fix](out)
-    return out.select(*LEDGER_COLUMNS, F.lit("CLEANED").alias("status"))
+            if fix in ROW_FIXES:
+                counts.append((fix, Observation()))
+                out = out.observe(counts[-1][1], count)
+    rows = [(fix, seen.get["rows"]) for fix, seen in counts]
+    removed = {fix: before - after for (_, before), (fix, after) in zip(rows, rows[1:])}
+    return out.select(*LEDGER_COLUMNS, F.lit("CLEANED").alias("status")), removed
 
 
 def treatment_plans(ledger: DataFrame) -> dict[str, DataFrame]:

@@ -9,13 +9,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.functions import sqltext as q
 from paylake.functions.columns import upper_trim
 from paylake.operators import analytics, business, clean
 from paylake.operators.churn import predict_churn
 from paylake.operators.fraud import screen
-from paylake.plans.defaults import AS_OF, FEE_DAY, FORECAST_FROM
+from paylake.plans.defaults import AS_OF, FEE_DAY, FORECAST_FROM, RUN_ID
+from paylake.sources.sinks import scratch_path
 from paylake.sources.tables import read_table
 
 
@@ -355,9 +357,14 @@ FROM txn_landing WHERE transaction_id IS NOT NULL AND {q.num('amount')} > 0
 """
 
 
-def run_funnel_counts(spark: SparkSession, root: str, max_bad_pct: float = 5) -> DataFrame:
-    """Row funnel of the daily run with its gate status."""
-    return clean.stage_counts(read_table(spark, root, "txn_landing"), max_bad_pct)
+def run_funnel_counts(spark: SparkSession, root: str, max_bad_pct: float = 5, run_id: str = RUN_ID,
+                      out_dir: str | None = None) -> DataFrame:
+    """Row funnel of the daily run with its gate status, saved as JSON with the run's
+    ID under ``out_dir``, by default a new folder in shared storage."""
+    out = (out_dir or scratch_path(spark, "run_counts")) + f"/{run_id}"
+    counts = clean.stage_counts(read_table(spark, root, "txn_landing"), max_bad_pct)
+    counts.select(F.lit(run_id).alias("run_id"), "*").write.json(out)
+    return spark.read.schema(counts.schema).json(out)
 
 
 _OK = f"(NOT {q.blank('transaction_id')} AND {q.num('amount')} >= 0)"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paylake.functions import sqltext as q
 from paylake.operators import ledger, quality
 from paylake.plans.defaults import AS_OF, HOURLY_AS_OF, LOAD_SINCE, SPLIT_TS
+from paylake.sources.sinks import scratch_path
 from paylake.sources.tables import read_table
 
 AS_OF_SQL = f"DATE '{AS_OF.isoformat()}'"
@@ -320,9 +321,16 @@ FROM plans GROUP BY plan
 """
 
 
-def ledger_remediation_run(spark: SparkSession, root: str) -> DataFrame:
-    """Trusted ledger rebuilt from the dirty one with every approved fix."""
-    return ledger.apply_treatment(_ledger(spark, root), read_table(spark, root, "merchant_master"))
+def ledger_remediation_run(spark: SparkSession, root: str, decisions: dict[str, str] | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Trusted ledger rebuilt from the dirty one with the approved fixes (all, unless
+    ``decisions`` marks some REJECT). Writes it to ``ledger`` and the rows removed per
+    fix to ``removed`` in ``out_dir``, by default a new folder in shared storage."""
+    out = out_dir or scratch_path(spark, "ledger")
+    cleaned, removed = ledger.apply_treatment(_ledger(spark, root), read_table(spark, root, "merchant_master"), decisions)
+    cleaned.write.parquet(f"{out}/ledger")
+    spark.createDataFrame(list(removed.items()), "fix string, rows_removed long").coalesce(1).write.json(f"{out}/removed")
+    return spark.read.schema(cleaned.schema).parquet(f"{out}/ledger")
 
 
 _PARSED = ("coalesce(try_strptime(transaction_timestamp, '%Y-%m-%d %H:%M:%S'), "

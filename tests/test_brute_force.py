@@ -164,10 +164,10 @@ def test_replay_second_run_loads_nothing(spark, sf001, scratch_dir):
 
 def test_merge_insert_second_run_loads_nothing(spark, sf001, scratch_dir):
     target = os.path.join(scratch_dir, "merge")
-    counts = feeds.run_merge_insert(spark, sf001, target)
+    counts = feeds.merge_insert_new_keys(spark, sf001, target_path=target).collect()[0].asDict()
     want = feeds.merge_insert_new_keys(spark, sf001).collect()[0]
     assert (counts["attempted"], counts["loaded"], counts["skipped"]) == tuple(want)
-    again = feeds.run_merge_insert(spark, sf001, target)
+    again = feeds.merge_insert_new_keys(spark, sf001, target_path=target).collect()[0].asDict()
     assert again["loaded"] == 0 and again["skipped"] == again["attempted"]
 
 
