@@ -118,11 +118,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text", F.length("text"))
     runs = materialise(_runs(docs.select("doc_id", key.alias("key"), "text")), "runs")
     place = F.struct("doc_id", "key", "at")
-    # Both are written before they are joined, so that Spark knows their size and can split a very common run.
+    # Written before it is joined, as Spark splits a very common run only then; merged, so that no size makes it travel whole.
     first = materialise(runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"), "repeated")
-    later = _meeting(runs, first).join(first, ["a", "b"]).where(place != F.col("first"))
+    later = _meeting(runs, first).join(first.hint("merge"), ["a", "b"]).where(place != F.col("first"))
     removed = later.select("key", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("line")).groupBy("key").agg(F.collect_set("line").alias("removed"))
-    removed = materialise(removed, "removed")
 
     rows = docs.select(F.struct("*").alias("doc"), F.col("text"), key.alias("key")).join(removed, "key", "left")
     cut = _without(rows.select("doc", "text", "removed").withColumn("doc", F.col("doc").dropFields("text")) if len(docs.columns) > 1 else rows.select("text", "removed"))

@@ -150,7 +150,7 @@ def train_field(texts: Sequence[str], toxic: np.ndarray, rounds: int = 60) -> tu
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, keep: str = "doc_id") -> DataFrame:
     """(doc_id, score, spans) for every document: how likely it is toxic, and
     the (start, end), in characters, of the words likelier toxic than not.
-    ``keep`` names another column to return in place of doc_id.
+    ``keep`` names a column to return in place of doc_id: whole rows, as structs.
 
     ``labels`` has doc_id and toxic; ``training`` picks the rows of it to learn
     from, of which at most TRAINING_DOCUMENTS are used. Null labels are ignored.
@@ -181,7 +181,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, keep: s
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                texts = batch["text"].to_pylist()
+                texts = (batch["text"] if "text" in batch.schema.names else batch[keep].field("text")).to_pylist()
                 pushes = [np.fromiter(map(known, (t or "").lower().split()), float) for t in texts]
                 lengths = np.array([len(p) for p in pushes])
                 odds = chain_odds(np.concatenate(pushes), lengths, step)
@@ -199,4 +199,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, keep: s
                 yield pa.RecordBatch.from_arrays([batch[keep], pa.array(scores, pa.float64()), pa.array(spans, kind)], [keep, "score", "spans"])
 
     kind = docs.schema[keep].dataType.simpleString()
-    return docs.select(keep, "text").mapInArrow(tag, f"{keep} {kind}, score double, spans array<struct<start:int,end:int>>")
+    return docs.select(keep, *["text"] * (keep == "doc_id")).mapInArrow(tag, f"{keep} {kind}, score double, spans array<struct<start:int,end:int>>")
