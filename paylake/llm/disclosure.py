@@ -15,6 +15,7 @@ Everything here is DataFrame functions; no text leaves the JVM.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ MIN_EVIDENCE = 10.0  # nor do chance meetings with a common unit: texts times in
 MIN_SENTENCES = 8  # below this, one changed sentence is too much for a near copy
 REMOVE_FROM = 0.9  # share of a unit's information
 GENERALISE_FROM = 0.7
+MAX_BROADCAST_WORDS = 500_000  # more revealing words than this are looked for in several passes
 _STEP = 128
 
 # Possessive repeats and the look behind keep long runs of one kind linear; they find what the plain patterns find.
@@ -36,6 +38,7 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _WORD = r"[\p{L}\p{N}]++"
+_PIECE = r"(?s).{1,1000}[\p{L}\p{N}]*+"  # pieces tile a text and cut no word
 
 
 def _check(kind: str) -> Callable[[Column], Column]:
@@ -138,8 +141,9 @@ def _replaced(text: Column, spans: Column, shown: Callable[[Column], Column]) ->
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
-    """(doc_id, key, n_email, n_ip, n_card, n_phone, base, sketches) for every
-    document; ``base`` holds what the patterns found, ``sketches`` tells copies.
+    """(doc_id, key, n_email, n_ip, n_card, n_phone, base, sketches, blanked) for
+    every document; ``base`` holds what the patterns found, ``sketches`` tells copies,
+    and ``blanked`` is the text without its personal data, null where there is none.
     Null texts count as empty."""
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>")
@@ -149,7 +153,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
         spans = F.filter(_found(F.col("text"), pattern, kind), _check(kind))
         rows = rows.withColumn(f"_{kind}", F.when(likely.get(kind, F.col("text").rlike("[0-9]")), spans).otherwise(none))
     counts = [F.size(f"_{kind}").cast("long").alias(f"n_{kind}") for kind in PATTERNS]
-    return rows.select("doc_id", "key", *counts, _in_order(F.concat(*[f"_{kind}" for kind in PATTERNS])).alias("base"), _sketches(F.col("text")).alias("sketches"))
+    rows = rows.select("doc_id", "key", "text", *counts, _in_order(F.concat(*[f"_{kind}" for kind in PATTERNS])).alias("base"))
+    blanked = F.when(F.size("base") > 0, _replaced(F.col("text"), F.col("base"), lambda s: F.repeat(F.lit(" "), s["end"] - s["start"])))
+    return rows.select("*", _sketches(F.col("text")).alias("sketches"), blanked.alias("blanked")).drop("text")
 
 
 def _units(span: Column) -> Column:
@@ -174,14 +180,11 @@ def _words(texts: DataFrame) -> DataFrame:
     return texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"))
 
 
-def protected_units(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+def protected_units(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The texts with personal data, (key, text), which is blanked out there; and
     (key, unit, at), the numbers of the lines that hold each protected unit and of
     their neighbours."""
-    holding = found.where(F.size("base") > 0).select("key", "base").dropDuplicates(["key"])
-    rows = docs.where(F.col("text").rlike("[0-9@]")).select(_row_key().alias("key"), "text").join(holding, "key").dropDuplicates(["key"])
-    blank = _replaced(F.col("text"), F.col("base"), lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]))
-    texts = materialise(rows.select("key", "base", blank.alias("text")), "blanked")
+    texts = found.where(F.size("base") > 0).select("key", "base", F.col("blanked").alias("text")).dropDuplicates(["key"])
     line = F.size(F.split(F.substring(F.col("text"), F.lit(1), F.col("span.start")), "\n")) - 1
     placed = texts.select("key", "text", F.explode("base").alias("span")).select("key", _units(F.col("span")).alias("units"), F.sequence(line - 1, line + 1).alias("lines"))
     placed = placed.select("key", F.explode("units").alias("unit"), "lines").select("key", "unit", F.explode("lines").alias("line"))
@@ -207,14 +210,35 @@ def disclosing_words(docs: DataFrame, found: DataFrame, texts: DataFrame, units:
 
     aside = materialise(found.select("key").join(originals, "key", "left_anti").unionByName(texts.select("key")).distinct(), "aside")
     others = docs.select(_row_key().alias("key"), "text").join(aside, "key", "left_anti")
-    said = _words(others).unionByName(_words(own)).join(both.select("word").distinct(), "word", "left_semi")
-    of_word = said.groupBy("word").agg(F.count(F.lit(1)).alias("of_word"))
+    of_word = _words(others).unionByName(_words(own)).groupBy("word").agg(F.count(F.lit(1)).alias("of_word"))
     shared = F.log(total * F.col("together") / (F.col("of_unit") * F.col("of_word")))
     proven = F.startswith("unit", F.lit("=")) | (F.col("together") * shared >= MIN_EVIDENCE)
     weighed = both.join(known, "unit").join(of_word, "word").where(proven & (F.col("of_unit") < total))
     return weighed.select("unit", "word", (shared / F.log(total / F.col("of_unit"))).alias("share")).where(F.col("share") >= GENERALISE_FROM)
 
 
+def places_of_words(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """(key, words): where each text holds any of ``words`` (word, share).
+
+    The words go to the texts, in passes of a bounded number, so that no text is shuffled.
+    """
+    passes = words.count() // MAX_BROADCAST_WORDS + 1
+    pieces = docs.select(_row_key().alias("key"), F.explode(_found(F.col("text"), _PIECE, "piece")).alias("piece"))
+    said = pieces.select("key", "piece", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("piece.value"), F.lit(_WORD), F.lit(0)))).alias("word"))
+    kind = F.when(F.col("share") >= REMOVE_FROM, F.lit("remove")).otherwise(F.lit("generalise"))
+
+    def moved(s: Column) -> Column:
+        start = F.col("piece.start")
+        return F.struct((start + s["start"]).alias("start"), kind.alias("kind"), (start + s["end"]).alias("end"), s["value"].alias("value"))
+
+    same = F.filter(_found(F.col("piece.value"), _WORD, "word"), lambda s: F.lower(s["value"]) == F.col("word"))
+    hits = [
+        said.join(F.broadcast(words.where(F.pmod(F.xxhash64("word"), F.lit(passes)) == k)), "word").select("key", F.explode(F.transform(same, moved)).alias("span"))
+        for k in range(passes)
+    ]
+    return reduce(DataFrame.unionByName, hits).groupBy("key").agg(F.collect_set("span").alias("words"))
+
+
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """Per document what has to go: (doc_id, key, n_email, n_ip, n_card, n_phone,
     base, spans).
@@ -228,26 +252,15 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     ``doc_id`` get the same result.
     """
     found = materialise(personal_data(docs), "personal")
-    blanked, units = protected_units(docs, found)
-    words = materialise(disclosing_words(docs, found, blanked, units), "words")
-    shares = words.groupBy("word").agg(F.max("share").alias("share"))
-    per_text = _words(docs.select(_row_key().alias("key"), "text")).join(shares, "word")
-    listed = materialise(per_text.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("shares")), "listed")
-
-    texts = docs.select(_row_key().alias("key"), "text").join(listed, "key").dropDuplicates(["key"])
-
-    def share(s: Column) -> Column:
-        return F.col("shares")[F.lower(s["value"])]
-
-    revealing = F.filter(_found(F.col("text"), _WORD, "word"), lambda s: share(s).isNotNull())
-    graded = F.transform(revealing, lambda s: s.withField("kind", F.when(share(s) >= REMOVE_FROM, F.lit("remove")).otherwise(F.lit("generalise"))))
-    added = texts.select("key", graded.alias("words"))
+    blanked, units = protected_units(found)
+    words = disclosing_words(docs, found, blanked, units).groupBy("word").agg(F.max("share").alias("share"))
+    added = places_of_words(docs, materialise(words, "words"))
 
     def outside(s: Column) -> Column:
         return ~F.exists("base", lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
 
     spans = F.when(F.col("words").isNull(), F.col("base")).otherwise(_in_order(F.concat("base", F.filter("words", outside))))
-    return found.join(added, "key", "left").select(*found.drop("sketches").columns, spans.alias("spans"))
+    return found.join(added, "key", "left").select(*found.drop("sketches", "blanked").columns, spans.alias("spans"))
 
 
 def sanitise(docs: DataFrame, disclosures: DataFrame) -> DataFrame:
