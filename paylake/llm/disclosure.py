@@ -209,7 +209,7 @@ def disclosing_words(docs: DataFrame, found: DataFrame, texts: DataFrame, units:
     both = materialise(met, "together")
 
     aside = materialise(found.select("key").join(originals, "key", "left_anti").unionByName(texts.select("key")).distinct(), "aside")
-    others = docs.select(_row_key().alias("key"), "text").join(aside, "key", "left_anti")
+    others = docs.select(_row_key().alias("key"), "text").join(aside.hint("merge"), "key", "left_anti")
     of_word = _words(others).unionByName(_words(own)).groupBy("word").agg(F.count(F.lit(1)).alias("of_word"))
     shared = F.log(total * F.col("together") / (F.col("of_unit") * F.col("of_word")))
     proven = F.startswith("unit", F.lit("=")) | (F.col("together") * shared >= MIN_EVIDENCE)
