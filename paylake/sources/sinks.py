@@ -44,6 +44,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def move_own_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Moves a folder created in the same run to a place that is free."""
+    fs, p = _fs(spark, source)
+    if not fs.rename(p, _fs(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """Partitioned write; a rerun replaces only the partitions it writes.
     ``rebalance`` lets AQE split a large partition value over several tasks."""
