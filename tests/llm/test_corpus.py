@@ -209,12 +209,31 @@ def test_personal_data_matches_plain_patterns(spark, nothing):
     }
     # Made-up data: no address, card or number here is real.
     texts = [None, "", "a@b.c_x@y.com 1.2.3.4.5.6.7.8 300.1.1.1", "é +1 (386) 555-3733, 4041-8949 7460 8795", "7" * 20_000 + "@", "u@mail.example " * 700]
-    found = disclosure.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    rng = random.Random(5)
+    pieces = [" ", " ", "-", ".", "+", "(", ")", "@", "a", "é", "😀", "1", "22", "333", "4111 1111 1111 1111", "+91 98 765 432 10", "u@x.co", "10.0.0.255", "\n", ","]
+    texts += ["".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(400)]
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    def valid(kind, match):
+        digits = re.sub("[^0-9]", "", match)
+        return {
+            "email": True, "ip": kind != "ip" or all(int(x) <= 255 for x in match.split(".")),
+            "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15,
+        }[kind]
+
+    found = disclosure.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    sums = {r.doc_id: r.base_sha256 for r in disclosure.disclosure_digest(found.withColumn("spans", F.col("base"))).collect()}
+    found = found.collect()
     for r in found:
         text = texts[r.doc_id] or ""
         own = [(s.kind, s.start, s.end) for s in r.base]
         assert all(text[s.start : s.end] == s.value for s in r.base)
-        assert [x for x in own if x[0] == "email"] == [("email", *m.span()) for m in re.finditer(plain["email"], text)]
+        wanted = [(kind, *m.span()) for kind, pattern in plain.items() for m in re.finditer(pattern, text) if valid(kind, m[0])]
+        wanted.sort(key=lambda w: w[1])  # kinds stay as listed
+        assert own == wanted
+        assert sums[r.doc_id] == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in wanted).encode()).hexdigest()
     assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in sorted(found, key=lambda r: r.doc_id)[2:4]] == [(2, 2, 0, 0), (0, 0, 1, 1)]
     assert disclosure.find_disclosures(nothing).count() == 0
 
