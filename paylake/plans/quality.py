@@ -367,15 +367,6 @@ FROM g LEFT JOIN c USING (transaction_id)
 """
 
 
-def profile_realism(spark: SparkSession, root: str, split: datetime = SPLIT_TS) -> DataFrame:
-    """Judges a candidate copy of the landed lines against the real ones:
-    the lines landed from ``split`` on play the candidate, the earlier lines
-    the reference; means, cardinality, NULL rates, distances and a score."""
-    landing = _landing(spark, root)
-    before = F.col("landed_at") < F.lit(split)
-    return quality.compare_profiles(landing.where(before), landing.where(~before))
-
-
 def decision_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Per run of a model: verdicts, how many match their label, and what they
     cost in tokens and time. Entries logged twice count once; a verdict in lower
