@@ -92,33 +92,33 @@ def vector_search(emb: DataFrame, k: int = 3, block_rows: int = 4096) -> DataFra
 def lead_sentence_model(texts: pd.Series) -> pd.Series:
     """Stand-in model: the leading sentence, or the whole text where none ends."""
     def one(t):
-        if t is None:
-            raise ValueError("no text")
         ends = [i for i in map(t.find, (". ", "! ", "? ", "\n")) if i >= 0]
         return t[: min(ends) + 1].strip() if ends else t.strip()
 
     return texts.map(one)
 
 
+def _answers(model: Callable[[pd.Series], pd.Series], texts: pd.Series) -> list[tuple[str | None, str | None]]:
+    """(output, error) per text. A batch that fails is halved until the texts that
+    cause it stand alone, so one bad text costs few further calls."""
+    try:
+        return [(None if o is None else str(o), None) for o in model(texts)]
+    except Exception as exc:
+        if len(texts) == 1:
+            return [(None, f"{type(exc).__name__}: {exc}")]
+        half = len(texts) // 2
+        return _answers(model, texts.iloc[:half]) + _answers(model, texts.iloc[half:])
+
+
 def model_enrich(df: DataFrame, column: str, model: Callable[[pd.Series], pd.Series],
                  key: str = "doc_id") -> DataFrame:
-    """Runs ``model`` over ``column`` in Arrow batches. A failing batch is
-    retried row by row so one bad row only marks its own ``error``."""
+    """Runs ``model`` over ``column`` in Arrow batches: (key, output, error).
+    Rows without text never reach the model; their error is ``no text``."""
     def run(batches):
         for pdf in batches:
-            texts = pdf[column]
-            try:
-                outs, errs = list(model(texts)), [None] * len(pdf)
-            except Exception:
-                outs, errs = [], []
-                for t in texts:
-                    try:
-                        outs.append(model(pd.Series([t])).iloc[0])
-                        errs.append(None)
-                    except Exception as exc:
-                        outs.append(None)
-                        errs.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({key: pdf[key], "output": [None if o is None else str(o) for o in outs],
-                                "error": errs})
+            given = pdf[column].notna()
+            answers = iter(_answers(model, pdf.loc[given, column]) if given.any() else [])
+            rows = [next(answers) if has else (None, "no text") for has in given]
+            yield pd.DataFrame({key: pdf[key], "output": [o for o, _ in rows], "error": [e for _, e in rows]})
 
     return df.select(key, column).mapInPandas(run, f"{key} long, output string, error string")

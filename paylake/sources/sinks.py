@@ -101,13 +101,21 @@ def incremental_upsert(spark: SparkSession, rows: DataFrame, path: str, key: str
     """First run writes everything. Later runs take rows whose ``cursor`` is
     strictly above the stored maximum and replace rows by ``key``, rewriting
     only the partitions touched (including one a key moved out of).
+
+    The maximum is stored beside the target once all partitions are in place. So a
+    run that stopped halfway is made good by the next; a target without a
+    stored maximum takes every row again.
     """
+    marks = path.rstrip("/") + "._marks"
     if not path_exists(spark, path):
         overwrite_partitions(rows, path, [partition_by])
+        spark.read.parquet(path).agg(F.max(cursor).alias("mark")).write.mode("append").parquet(marks)
         return {"inserted": spark.read.parquet(path).count(), "rewritten_partitions": -1}
     current = spark.read.parquet(path)
-    hwm = current.agg(F.max(cursor).alias("_hwm"))
-    new = rows.join(F.broadcast(hwm), F.col(cursor) > F.col("_hwm"), "inner").drop("_hwm")
+    new = rows
+    if path_exists(spark, marks):
+        hwm = spark.read.parquet(marks).agg(F.max("mark").alias("_hwm"))
+        new = rows.join(F.broadcast(hwm), F.col("_hwm").isNull() | (F.col(cursor) > F.col("_hwm")), "inner").drop("_hwm")
     new = new.persist()
     inserted = new.count()
     if not inserted:
@@ -123,11 +131,13 @@ def incremental_upsert(spark: SparkSession, rows: DataFrame, path: str, key: str
     n_touched = touched.count()
     staged = spark.read.schema(current.schema).parquet(staging)
     emptied = touched.join(staged.select(partition_by).distinct(), touched[partition_by].eqNullSafe(staged[partition_by]), "left_anti").collect()
+    reached = cut_lineage(new.agg(F.max(cursor).alias("mark")))
     new.unpersist()  # it reads the files that are replaced now
     overwrite_partitions(staged, path, [partition_by])
     for (value,) in emptied:  # no new row replaces these, so they are overwritten with nothing
         folder = f"{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
         staged.limit(0).drop(partition_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    reached.write.mode("append").parquet(marks)
     remove_own_folder(spark, staging)
     return {"inserted": inserted, "rewritten_partitions": n_touched}
 

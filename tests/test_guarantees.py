@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paylake.operators import analytics, clean, privacy, ranking
+from paylake.operators import analytics, clean, feeds, privacy, ranking, text
 from paylake.plans import delivery, quality, workforce
 from paylake.sources import sinks
 
@@ -33,6 +33,52 @@ def test_upsert_moves_the_only_row_of_a_partition(spark, scratch_dir):
     assert found == [("a", 3, 2), ("b", 2, 1), ("c", 1, 2)]
 
 
+def test_upsert_that_stopped_halfway_is_made_good(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "fact")
+    schema = "k string, day int, at int"
+    sinks.incremental_upsert(spark, spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], schema), path, "k", "at", "day")
+    later = spark.createDataFrame([("a", 1, 1), ("b", 1, 2), ("c", 2, 2)], schema)
+    overwrite = sinks.overwrite_partitions
+
+    def stop_after_one(df, *args):
+        overwrite(df.where("day = 1"), *args)
+        raise OSError("executor lost")
+
+    monkeypatch.setattr(sinks, "overwrite_partitions", stop_after_one)
+    with pytest.raises(OSError):
+        sinks.incremental_upsert(spark, later, path, "k", "at", "day")
+    monkeypatch.setattr(sinks, "overwrite_partitions", overwrite)
+    assert sinks.incremental_upsert(spark, later, path, "k", "at", "day")["inserted"] == 2
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "day", "at").collect()) == [("a", 1, 1), ("b", 1, 2), ("c", 2, 2)]
+    assert sinks.incremental_upsert(spark, later, path, "k", "at", "day")["inserted"] == 0
+
+
+def test_one_bad_text_marks_only_itself(spark):
+    def model(texts):
+        if texts.isna().any() or (texts == "bad").any():
+            raise ValueError("cannot read this")
+        return texts.str.upper()
+
+    rows = [(i, t) for i, t in enumerate([None, "a", "bad", "", None, "b", "c"])]
+    found = text.model_enrich(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "text", model)
+    answers = {r.doc_id: (r.output, r.error) for r in found.collect()}
+    assert answers == {
+        0: (None, "no text"), 1: ("A", None), 2: (None, "ValueError: cannot read this"), 3: ("", None), 4: (None, "no text"), 5: ("B", None), 6: ("C", None),
+    }
+
+
+def test_records_move_to_the_current_schema(spark):
+    # Made-up records: a new text, a new number, a new field without a value, and a price that is text.
+    bodies = ['{"name": "x", "price": 2.5, "tag": "t", "weight": 7}', '{"name": "y", "price": "cheap", "size": null}']
+    recs = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], "file_path string, position int, body string").withColumn("rec", F.parse_json("body"))
+    first, second = sorted(feeds.evolve_schema(recs, {"name": "string", "price": "number"}).collect(), key=lambda r: r.position)
+    assert (first.name, float(first.price), first.price_anomaly, first.extra_fields, first.extra_anomalies) == ("x", 2.5, False, {"tag": "t", "weight": "7"}, [])
+    assert (second.name, second.price, second.price_anomaly, second.extra_fields, second.extra_anomalies) == ("y", None, True, {}, ["size"])
+    with pytest.raises(ValueError, match="city"):
+        feeds.evolve_schema(recs, {"name": "string", "city": "string"})
+    assert feeds.evolve_schema(recs, {"name": "string", "city": "string"}, drop=["city"]).count() == 2
+
+
 def test_two_quarantine_runs_of_a_day_keep_both(spark, scratch_dir):
     for run in ("one", "two"):
         sinks.write_quarantine(spark.createDataFrame([(run,)], "v string"), scratch_dir + "/q", F.lit("bad"), F.lit("file"), dt.datetime(2026, 1, 1), run)
