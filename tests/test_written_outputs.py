@@ -48,6 +48,20 @@ def test_partner_rows_are_written_in_two_parts(spark, sf001, tmp_path):
     assert rejected.where("_quarantine_reason is null or _quarantine_source is null or _quarantined_at is null").count() == 0
 
 
+def test_each_upload_is_written_by_one_task(spark, tmp_path):
+    rows = spark.range(900).selectExpr(
+        "concat('upload_', id % 3) AS file_name", "id AS line_no", "concat('T', id) AS transaction_id", "'5.00' AS amount", "'INR' AS currency",
+        "'2026-03-01' AS transaction_date", *[f"'x' AS {c}" for c in ("merchant_name", "merchant_city", "category", "status", "customer_id", "payment_method")])
+    rows.write.parquet(f"{tmp_path}/in/partner_rows.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each partition were large
+    try:
+        partner.partner_upload_gate(spark, f"{tmp_path}/in", str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list((tmp_path / "out/clean").glob("*/*.csv"))) == 3
+    assert spark.read.option("header", True).csv(f"{tmp_path}/out/clean").count() == 900
+
+
 def test_funnel_is_saved_with_its_run(spark, sf001, tmp_path):
     counts = analytics.run_funnel_counts(spark, sf001, run_id="run-7", out_dir=str(tmp_path)).first().asDict()
     assert spark.read.json(f"{tmp_path}/run-7").first().asDict() == counts | {"run_id": "run-7"}
