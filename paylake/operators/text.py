@@ -4,8 +4,9 @@ embeddings, and batched enrichment by a caller-supplied model."""
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,42 +35,56 @@ def keyword_search(docs: DataFrame, queries: Sequence[str], snippet: int = 300)
         F.substring("text", 1, snippet).alias("snippet"))
 
 
-def _topk_block(k: int):
-    import numpy as np
+def _topk_blocks(k: int, chunk: int = 64):
+    """Top k between the two blocks of a group, for the vectors of both."""
+    def unit(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        block = block.sort_values("vec_id", kind="stable")
+        m = np.vstack(block["embedding"].to_numpy()).astype(np.float64)
+        m /= np.linalg.norm(m, axis=1, keepdims=True)
+        finite = ~np.isnan(m).any(axis=1)
+        return block["vec_id"].to_numpy()[finite], m[finite]
+
+    def nearest(sims: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per row the columns of its largest values and these values, best first;
+        the first of equal ones wins. Overwrites what it has found."""
+        rows = np.arange(len(sims))
+        for _ in range(min(k, sims.shape[1])):
+            best = sims.argmax(axis=1)
+            yield best, sims[rows, best]
+            sims[rows, best] = -np.inf
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        qs, cs = pdf[pdf["is_query"]], pdf[~pdf["is_query"]]
-        for dim, qd in qs.groupby("_dim"):
-            cd = cs[cs["_dim"] == dim].sort_values("vec_id", kind="stable")
-            if cd.empty:
-                continue
-            qm = np.vstack(qd["embedding"].to_numpy()).astype(np.float64)
-            cm = np.vstack(cd["embedding"].to_numpy()).astype(np.float64)
-            qm /= np.linalg.norm(qm, axis=1, keepdims=True)
-            cm /= np.linalg.norm(cm, axis=1, keepdims=True)
-            sims = qm @ cm.T
-            cids = cd["vec_id"].to_numpy()
-            for row, qid in enumerate(qd["vec_id"].to_numpy()):
-                s = sims[row].copy()
-                s[cids == qid] = -np.inf
-                order = np.argsort(-s, kind="stable")[:k]
-                for j in order:
-                    if np.isfinite(s[j]):
-                        out.append((int(qid), int(cids[j]), float(s[j])))
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "similarity"])
+        for _, same in pdf.groupby("_dim"):
+            sides = [unit(side) for _, side in same.groupby("block")]
+            if pdf["lo"].iat[0] == pdf["hi"].iat[0]:
+                sides *= 2  # a block against itself: its vectors are asked once
+                turns = [sides]
+            else:
+                turns = [sides, sides[::-1]] if len(sides) == 2 else []
+            for (qids, qm), (cids, cm) in turns:
+                for at in range(0, len(qids), chunk):
+                    ids = qids[at : at + chunk]
+                    sims = qm[at : at + chunk] @ cm.T
+                    if qids is cids:
+                        sims[ids[:, None] == cids] = -np.inf
+                    for best, value in nearest(sims):
+                        found = np.isfinite(value)
+                        out.append((ids[found], cids[best[found]], value[found]))
+        columns = map(np.concatenate, zip(*out)) if out else ([], [], [])
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "similarity"), columns)))
 
     return run
 
 
-def vector_search(emb: DataFrame, k: int = 3, block_rows: int = 4096) -> DataFrame:
+def vector_search(emb: DataFrame, k: int = 3, block_rows: int = 8192) -> DataFrame:
     """Exact k nearest neighbours by cosine for every vector.
 
-    Vectors are hashed into blocks; every (query block, candidate block) pair
-    is one group, so each task compares at most two blocks in a vectorised
-    matrix product and keeps only its top k per query. Per-query winners of
-    all candidate blocks are then merged. Vectors that are NULL, empty,
-    contain NULL or have zero norm take no part; lengths must match.
+    Vectors are hashed into blocks; every unordered pair of blocks is one group,
+    so a task holds at most two blocks. It compares them in matrix products of
+    few rows and keeps the top k of each vector of both. The winners of all
+    groups are then merged. Vectors that are NULL, empty, contain NULL or have
+    zero norm take no part; lengths must match.
     """
     arr = F.col("embedding")
     ok = emb.where(arr.isNotNull() & (F.size(arr) > 0) & ~F.exists(arr, lambda x: x.isNull()))
@@ -77,13 +92,14 @@ def vector_search(emb: DataFrame, k: int = 3, block_rows: int = 4096) -> DataFra
         F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")) > 0)
     ok = ok.select("vec_id", "embedding", "_dim")
     n = ok.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    blk = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = ok.select("*", blk.alias("qb"), every.alias("cb"), F.lit(True).alias("is_query"))
-    cands = ok.select("*", every.alias("qb"), blk.alias("cb"), F.lit(False).alias("is_query"))
-    pairs = queries.unionByName(cands).groupBy("qb", "cb").applyInPandas(
-        _topk_block(k), "query_id long, vec_id long, similarity double")
+    # A small table is still shared among all cores.
+    cores = emb.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(n / block_rows), min(math.ceil(math.sqrt(2 * cores)), math.ceil(n / 1024)), 1)
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
+    placed = ok.select("*", block).select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    groups = placed.select("vec_id", "embedding", "_dim", "block", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"))
+    pairs = groups.repartition(min(blocks * (blocks + 1) // 2, 16 * cores), "lo", "hi").groupBy("lo", "hi").applyInPandas(
+        _topk_blocks(k), "query_id long, vec_id long, similarity double")
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("vec_id").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "similarity")

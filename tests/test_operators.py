@@ -2,7 +2,10 @@
 
 from datetime import date
 
-from paylake.operators import clean, quality, repair
+import numpy as np
+import pandas as pd
+
+from paylake.operators import clean, quality, repair, text
 
 
 def test_trim_and_invalid_dates(spark):
@@ -62,3 +65,22 @@ def test_decision_scoring(spark):
                                 "predicted string, expected string, tokens long, latency_ms double")
     r = quality.score_decisions(log).collect()[0]
     assert (r.decisions, r.correct, r.total_tokens, r.total_latency_ms) == (2, 1, 150, 3.5)
+
+
+def test_blocks_of_vectors_meet_once(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(600, 8))
+    vectors[300:310] = vectors[0]  # equal neighbours: the smaller id comes first
+    emb = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    sims = np.round(unit @ unit.T, 12)
+    np.fill_diagonal(sims, -np.inf)
+    found = {(r.query_id, r["rank"]): r.vec_id for r in text.vector_search(emb, 3, block_rows=60).collect()}
+    assert found == {(q, i + 1): c for q, row in enumerate(np.argsort(-sims, axis=1, kind="stable")[:, :3].tolist()) for i, c in enumerate(row)}
+
+    def sizes(k):
+        return lambda pdf: pd.DataFrame({"query_id": [hash(tuple(pdf["vec_id"]))], "vec_id": [len(pdf)], "similarity": [1.0]})
+
+    monkeypatch.setattr(text, "_topk_blocks", sizes)
+    sent = [r.vec_id for r in text.vector_search(emb, 3, block_rows=60).collect()]
+    assert len(sent) == 10 * 11 / 2 and sum(sent) == 10 * 600
