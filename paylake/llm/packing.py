@@ -30,7 +30,7 @@ GROUP_PIECES = 1 << 16  # pieces packed together in one task; groups of this siz
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def token_encoder(ranks: bytes, marks: dict[str, int]) -> Callable[[str], bytes]:
+def token_encoder(ranks: bytes, marks: dict[str, int] | None = None) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian 32-bit numbers.
 
     ``ranks`` is the content of a rank file. ``marks`` are pieces of text that
@@ -38,6 +38,7 @@ def token_encoder(ranks: bytes, marks: dict[str, int]) -> Callable[[str], bytes]
     """
     import tiktoken
 
+    marks = marks or {}
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     pieces = tiktoken.Encoding("pieces", pat_str=WORD_PATTERN, mergeable_ranks=merges, special_tokens=marks)
 
