@@ -28,3 +28,10 @@ def test_first_arrivals_use_more_tasks(spark, small_tasks):
     assert tasks(first) > 8
     assert first.count() == 250
     assert first.agg(F.max("landed_at").cast("long")).first()[0] == 1773964800 + 249
+
+
+def test_silver_uses_more_tasks(spark, small_tasks):
+    latest = clean.silver(lines(spark))
+    assert tasks(latest) > 8
+    assert latest.count() == 250
+    assert latest.agg(F.min("landed_at").cast("long")).first()[0] == 1773964800 + 50
