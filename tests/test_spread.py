@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylake.operators import clean, spread
+from paylake.plans import analytics
 
 
 @pytest.fixture
@@ -35,3 +36,10 @@ def test_silver_uses_more_tasks(spark, small_tasks):
     assert tasks(latest) > 8
     assert latest.count() == 250
     assert latest.agg(F.min("landed_at").cast("long")).first()[0] == 1773964800 + 50
+
+
+def test_cutoff_keeps_the_tasks(spark, small_tasks, scratch_dir):
+    lines(spark).write.parquet(f"{scratch_dir}/txn_landing.parquet")
+    after = analytics.transactions_after_cutoff(spark, scratch_dir)
+    assert tasks(after) > 8
+    assert after.count() == 250
