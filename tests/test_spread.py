@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paylake.operators import clean, spread
+from paylake.operators import clean, quality, spread
 from paylake.plans import analytics
 
 
@@ -43,3 +43,10 @@ def test_cutoff_keeps_the_tasks(spark, small_tasks, scratch_dir):
     after = analytics.transactions_after_cutoff(spark, scratch_dir)
     assert tasks(after) > 8
     assert after.count() == 250
+
+
+def test_scorecard_uses_more_tasks(spark, small_tasks, capsys):
+    card = quality.quality_scorecard(lines(spark))
+    card.explain()
+    assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert [(r.lines, r.duplicate_pct) for r in card.collect()] == [(300, 16.67)]
