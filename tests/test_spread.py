@@ -50,3 +50,10 @@ def test_scorecard_uses_more_tasks(spark, small_tasks, capsys):
     card.explain()
     assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert [(r.lines, r.duplicate_pct) for r in card.collect()] == [(300, 16.67)]
+
+
+def test_summary_uses_more_tasks(spark, small_tasks, capsys):
+    summary = quality.table_summary(lines(spark))
+    summary.explain()
+    assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert summary.where("metric = 'surplus_keys'").first().value == 50
