@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylake.operators import clean, quality, spread
-from paylake.plans import analytics
+from paylake.plans import analytics, marts
 
 
 @pytest.fixture
@@ -57,3 +57,17 @@ def test_summary_uses_more_tasks(spark, small_tasks, capsys):
     summary.explain()
     assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert summary.where("metric = 'surplus_keys'").first().value == 50
+
+
+def test_warehouse_uses_more_tasks(spark, small_tasks, scratch_dir):
+    lines(spark).write.parquet(f"{scratch_dir}/txn_landing.parquet")
+    spark.range(90).selectExpr(
+        "concat('C', id) AS customer_id", "'GOLD' AS tier", "'X' AS city", "'VERIFIED' AS kyc_status", "DATE'2020-01-01' AS signup_date",
+        "DATE'1990-01-01' AS date_of_birth", "'e' AS email", "'p' AS phone", "'n' AS pan_number", "true AS is_active",
+    ).write.parquet(f"{scratch_dir}/customer_master.parquet")
+    spark.range(3).selectExpr(
+        "concat('M', id) AS merchant_id", "'N' AS merchant_name", "'fuel' AS category", "'X' AS city", "'S' AS state", "1.0 AS sla_threshold", "true AS is_active",
+    ).write.parquet(f"{scratch_dir}/merchant_master.parquet")
+    rows = {r.model: r.rows for r in marts.payments_warehouse_build(spark, scratch_dir, out_dir=f"{scratch_dir}/out").collect()}
+    assert (rows["stg_transactions"], rows["fct_transactions"], rows["int_daily_gmv"]) == (300, 250, 3)
+    assert len(spark.read.parquet(f"{scratch_dir}/out/fct_transactions").inputFiles()) > 8
