@@ -2,49 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.session import cut_lineage
+from paylake.sources.sinks import remove_own_folder, scratch_path
 
 LEAST_PERCENT = 90  # of a key's rows that are distinct, and of a column's rows that are found
 
 
-def column_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table, column, value, n) for every text column, in one scan of each table.
-    Null, empty and blank values don't count."""
+def column_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """(column, value, n) for every text column, in one scan of each table; ``column``
+    is its place in ``columns``. Null, empty and blank values don't count."""
     parts = []
     for name, df in tables.items():
-        texts = [c for c, kind in df.dtypes if kind == "string"]
+        texts = [F.col(f"`{c}`").alias(str(i)) for i, (table, c) in enumerate(columns) if table == name]
         if texts:
-            cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("value")) for c in texts])).alias("cell"))
-            parts.append(cells.select(F.lit(name).alias("table"), "cell.*").where(~F.col("value").rlike(r"^\s*\z")))
-    return reduce(DataFrame.unionByName, parts).groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+            cells = df.select(*texts).unpivot([], None, "column", "value")
+            # Most values start with a visible character; only the others need the pattern.
+            parts.append(cells.where((F.col("value") >= "!") | ~F.col("value").rlike(r"^\s*\z")))
+    counted = reduce(DataFrame.unionByName, parts).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counted.withColumn("column", F.col("column").cast("int"))
 
 
 def find_relationships(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per child column and the key column of another table that holds at
     least 90% of the child's rows.
 
-    Values meet once, with all columns that hold them. So one shuffle compares every
-    pair of columns, and a frequent value is a single row by then.
+    Distinct values are counted once and kept in a folder of this run. Then one join
+    compares every pair of columns, and a frequent value is a single row by then.
     """
-    values = cut_lineage(column_values(tables))
-    totals = cut_lineage(values.groupBy("table", "column").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct")))
-    keys = totals.where(F.col("distinct") * 100 >= F.col("rows") * LEAST_PERCENT).select("table", "column", F.lit(True).alias("is_key"))
+    spark = next(iter(tables.values())).sparkSession
+    columns = [(name, c) for name, df in tables.items() for c, kind in df.dtypes if kind == "string"]
+    folder = scratch_path(spark, "column_values")
+    column_values(tables, columns).write.parquet(folder)
+    values = spark.read.parquet(folder)
     # One row per column of the schema, however large the tables are.
-    marked = values.join(F.broadcast(keys), ["table", "column"], "left")
-    holders = marked.groupBy("value").agg(F.collect_list(F.struct("table", "column", "n", "is_key")).alias("children"))
-    parents = F.filter("children", lambda c: c["is_key"])
-    met = holders.withColumn("parents", parents).where(F.size("parents") > 0).select("parents", F.explode("children").alias("child"))
-    pairs = met.select("child", F.explode("parents").alias("parent")).where("child.table <> parent.table")
-    found = pairs.groupBy(
-        F.col("child.table").alias("table"), F.col("child.column").alias("column"), F.col("parent.table").alias("parent_table"), F.col("parent.column").alias("parent_column"),
-    ).agg(F.sum("child.n").alias("found"), F.count(F.lit(1)).alias("found_values"))
-    return found.join(F.broadcast(totals), ["table", "column"]).where(F.col("found") * 100 >= F.col("rows") * LEAST_PERCENT).select(
-        F.col("table").alias("child_table"), F.col("column").alias("child_column"), "parent_table", "parent_column", F.col("rows").alias("child_rows"),
+    totals = cut_lineage(values.groupBy("column").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct")))
+    keys = totals.where(F.col("distinct") * 100 >= F.col("rows") * LEAST_PERCENT).select("column")
+    parents = values.join(F.broadcast(keys), "column", "left_semi").select(F.col("column").alias("parent"), "value")
+    met = values.join(parents, "value").where("column <> parent")
+    found = cut_lineage(met.groupBy("column", "parent").agg(F.sum("n").alias("found"), F.count(F.lit(1)).alias("found_values")))
+    remove_own_folder(spark, folder)
+    names = F.array(*[F.struct(F.lit(table).alias("table"), F.lit(c).alias("column")) for table, c in columns])
+    named = found.join(F.broadcast(totals), "column").withColumns({"child": F.get(names, "column"), "parent": F.get(names, "parent")})
+    return named.where((F.col("child.table") != F.col("parent.table")) & (F.col("found") * 100 >= F.col("rows") * LEAST_PERCENT)).select(
+        F.col("child.table").alias("child_table"), F.col("child.column").alias("child_column"),
+        F.col("parent.table").alias("parent_table"), F.col("parent.column").alias("parent_column"), F.col("rows").alias("child_rows"),
         (F.col("found").cast("double") / F.col("rows")).alias("coverage"), (F.col("distinct") - F.col("found_values")).alias("missing_values"),
     )

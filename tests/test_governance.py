@@ -4,9 +4,11 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from paylake.operators import erasure, relations
 from paylake.plans import governance
+from paylake.session import checkpoint_dir
 from tests.conftest import data_root
 
 
@@ -38,6 +40,17 @@ def test_relationships_of_small_tables(spark):
     assert relations.find_relationships({"a": a.limit(0), "b": b}).count() == 0
 
 
+def test_relationships_leave_no_copy_of_the_values(spark):
+    def kept():
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(checkpoint_dir(spark).removeprefix("file:")) for f in files)
+
+    ids = spark.range(50_000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    before = kept()
+    found = relations.find_relationships({"a": ids, "b": ids.withColumnRenamed("id", "ref")})
+    assert {tuple(r) for r in found.collect()} == {("a", "id", "b", "ref", 50_000, 1.0, 0), ("b", "ref", "a", "id", 50_000, 1.0, 0)}
+    assert kept() - before < 200_000
+
+
 def test_erased_customers_keep_their_transactions(spark, odd):
     folder, counts = governance.erased_warehouse(spark, odd)
     gone = {r[0] for r in spark.read.parquet(f"{odd}/customer_master.parquet").where("NOT is_active").select("customer_id").collect()}
