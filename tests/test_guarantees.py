@@ -33,6 +33,20 @@ def test_upsert_moves_the_only_row_of_a_partition(spark, scratch_dir):
     assert found == [("a", 3, 2), ("b", 2, 1), ("c", 1, 2)]
 
 
+def test_upsert_writes_rows_once(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "fact")
+    schema = "k string, day int, at int"
+    sinks.incremental_upsert(spark, spark.createDataFrame([("a", 1, 1), ("b", 1, 1), ("c", 2, 1)], schema), path, "k", "at", "day")
+    untouched = os.listdir(f"{path}/day=2")
+    read, overwrite = [], sinks.overwrite_partitions
+    monkeypatch.setattr(sinks, "overwrite_partitions", lambda df, *args: (read.extend(df.inputFiles()), overwrite(df, *args)))
+    done = sinks.incremental_upsert(spark, spark.createDataFrame([("a", 3, 2)], schema), path, "k", "at", "day")
+    assert done == {"inserted": 1, "rewritten_partitions": 2}
+    assert os.listdir(f"{path}/day=2") == untouched
+    assert read and all("/fact/day=" in f for f in read)  # straight from the table, not from a second copy
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "day", "at").collect()) == [("a", 3, 2), ("b", 1, 1), ("c", 2, 1)]
+
+
 def test_upsert_that_stopped_halfway_is_made_good(spark, scratch_dir, monkeypatch):
     path = os.path.join(scratch_dir, "fact")
     schema = "k string, day int, at int"
