@@ -45,6 +45,29 @@ def test_cutoff_keeps_the_tasks(spark, small_tasks, scratch_dir):
     assert after.count() == 250
 
 
+def test_cutoff_sorts_no_whole_file_split(spark, monkeypatch, scratch_dir, capsys):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)  # fewer tasks than shuffle partitions
+    lines(spark).coalesce(1).write.parquet(f"{scratch_dir}/txn_landing.parquet")
+    after = analytics.transactions_after_cutoff(spark, scratch_dir)
+    after.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan[plan.index("REPARTITION_BY_NUM"):]
+    assert after.count() == 250
+
+
+def test_an_id_of_many_lines_is_cut_down_where_it_is_read(spark, small_tasks, capsys):
+    """200 of 500 lines repeat one ID; they must not meet in one task."""
+    often = lines(spark).limit(200).withColumn("transaction_id", F.lit("T7"))
+    landing = lines(spark).unionByName(often)
+    for dedup, landed_at in ((clean.silver, 257), (clean.dedup_first, 0)):
+        kept = dedup(landing)
+        kept.explain()
+        plan = capsys.readouterr().out
+        assert "WindowGroupLimit" in plan[plan.index("REPARTITION_BY_NUM"):]
+        assert kept.count() == 250
+        assert kept.where("transaction_id = 'T7'").select(F.col("landed_at").cast("long")).first()[0] == 1773964800 + landed_at
+
+
 def test_scorecard_uses_more_tasks(spark, small_tasks, capsys):
     card = quality.quality_scorecard(lines(spark))
     card.explain()
